@@ -182,9 +182,25 @@ def _factor_columns(df: DataFrame, lifetime: str) -> DataFrame:
     )
 
 
+def factor_monthly_from_games(monthly_game: DataFrame) -> DataFrame:
+    """Factor-model monthly revenue from per-game monthly totals.
+
+    Lets a job that also builds the ledger share one aggregation of the
+    current payments: a month's revenue is the sum of its games' totals
+    with NULL totals counted as 0.
+    """
+    return monthly_game.groupBy("user_id", "payment_month").agg(
+        F.sum(F.coalesce("total_revenue", F.lit(0))).cast(MONEY_SUM).alias("revenue")
+    )
+
+
 def factor_rows(current: DataFrame, lifetime: str = "wrapped") -> DataFrame:
     """Factor rows without user attributes, over current payments."""
-    monthly = factor_monthly_revenue(current)
+    return factor_rows_from_monthly(factor_monthly_revenue(current), lifetime)
+
+
+def factor_rows_from_monthly(monthly: DataFrame, lifetime: str = "wrapped") -> DataFrame:
+    """Factor rows from (user_id, payment_month, revenue) with NULLs as 0."""
     padded = padded_series(user_series(monthly, horizon_month(monthly)))
     padded = padded.withColumn("churn_month", churn_month_of(padded))
     return _factor_columns(padded, lifetime)
