@@ -17,6 +17,7 @@ from paylens.functions import months_between_months
 from paylens.functions.generators import conditional_rows, explode_rows
 from paylens.operators.monthly import horizon_month, with_month
 from paylens.schemas import MONEY_SUM
+from paylens.sources.scratch import materialize
 
 
 def _by_user():
@@ -53,7 +54,7 @@ def _cohort_grid(cohorts: DataFrame, horizon: Column) -> DataFrame:
 
 def _cohort_cells(current: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
     """Per (cohort, offset): active users and revenue; per cohort: size."""
-    um = user_month_revenue(current)
+    um = materialize(user_month_revenue(current))
     horizon = horizon_month(um)
     cells = (
         with_cohort(um)
@@ -127,7 +128,7 @@ def net_revenue_retention(current: DataFrame) -> DataFrame:
     revenue comes from the user's next paid row when it is the adjacent
     month, so no dense user-by-month table is built.
     """
-    um = user_month_revenue(current)
+    um = materialize(user_month_revenue(current))
     lo = um.select(F.min("payment_month")).scalar()
     hi = horizon_month(um)
     w = _user_months()
@@ -165,7 +166,7 @@ def net_revenue_retention(current: DataFrame) -> DataFrame:
 
 def _activity(current: DataFrame) -> DataFrame:
     """Distinct paid months per user with the previous and next paid month."""
-    um = with_month(current).select("user_id", "payment_month").distinct()
+    um = materialize(with_month(current).select("user_id", "payment_month").distinct())
     w = _user_months()
     return um.withColumn("prev_month", F.lag("payment_month").over(w)).withColumn(
         "next_month", F.lead("payment_month").over(w)
@@ -245,7 +246,7 @@ def user_status_timeline(current: DataFrame) -> DataFrame:
     month (or the horizon), so the dense table is generated per row with
     no join against a calendar.
     """
-    um = user_month_revenue(current)
+    um = materialize(user_month_revenue(current))
     hi = horizon_month(um)
     w = _user_months()
     df = (
@@ -291,8 +292,10 @@ def payer_survival_curve(current: DataFrame) -> DataFrame:
     possible life, so the cumulative steps run over a calendar-bounded
     table.
     """
-    act = with_month(current).groupBy("user_id").agg(
-        F.min("payment_month").alias("first_month"), F.max("payment_month").alias("last_month")
+    act = materialize(
+        with_month(current)
+        .groupBy("user_id")
+        .agg(F.min("payment_month").alias("first_month"), F.max("payment_month").alias("last_month"))
     )
     hi = act.select(F.max("last_month")).scalar()
     per_user = act.select(

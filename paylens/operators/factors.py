@@ -24,6 +24,7 @@ from paylens.functions.generators import conditional_rows, explode_rows
 from paylens.operators.feed import current_payments
 from paylens.operators.monthly import horizon_month, paid_months, with_month
 from paylens.schemas import MONEY_SUM
+from paylens.sources.scratch import materialize
 
 NEW_USER = "new user revenue"
 EXPANSION = "expansion revenue"
@@ -200,7 +201,12 @@ def factor_rows(current: DataFrame, lifetime: str = "wrapped") -> DataFrame:
 
 
 def factor_rows_from_monthly(monthly: DataFrame, lifetime: str = "wrapped") -> DataFrame:
-    """Factor rows from (user_id, payment_month, revenue) with NULLs as 0."""
+    """Factor rows from (user_id, payment_month, revenue) with NULLs as 0.
+
+    The monthly table is materialized first: the horizon and the per-user
+    windows both read it, and the feed behind it is processed once.
+    """
+    monthly = materialize(monthly)
     padded = padded_series(user_series(monthly, horizon_month(monthly)))
     padded = padded.withColumn("churn_month", churn_month_of(padded))
     return _factor_columns(padded, lifetime)
@@ -229,14 +235,14 @@ def revenue_factors_full_lifetime(payments: DataFrame, users: DataFrame) -> Data
 
 def churn_padding(current: DataFrame) -> DataFrame:
     """Monthly revenue series with the churn padding row marked."""
-    monthly = factor_monthly_revenue(current)
+    monthly = materialize(factor_monthly_revenue(current))
     padded = padded_series(user_series(monthly, horizon_month(monthly)))
     return padded.select("user_id", "payment_month", "revenue", "is_padding")
 
 
 def user_closing_month(current: DataFrame) -> DataFrame:
     """Last paid month and the month the factor model books churn in."""
-    months = paid_months(current)
+    months = materialize(paid_months(current))
     last = months.groupBy("user_id").agg(F.max("payment_month").alias("last_paid_month"))
     horizon = horizon_month(months)
     return last.select(
@@ -251,7 +257,7 @@ def user_closing_month(current: DataFrame) -> DataFrame:
 
 def user_engagement(current: DataFrame) -> DataFrame:
     """Per user: first and last paid month, churn month and lifetime."""
-    monthly = factor_monthly_revenue(current)
+    monthly = materialize(factor_monthly_revenue(current))
     series = user_series(monthly, horizon_month(monthly))
     last_rows = series.filter(F.col("payment_month") == F.col("last_paid_month"))
     last_rows = last_rows.withColumn("churn_month", churn_month_of(last_rows))

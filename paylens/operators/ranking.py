@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.sources.scratch import materialize
+
 DEFAULT_RANGES = 64
 
 
@@ -42,6 +44,7 @@ def running_totals_by_value(
     direction.  Two small driver round trips are made: the range bounds
     (``ranges - 1`` numbers) and the per-range totals (``ranges`` rows).
     """
+    values = materialize(values)
     as_double = F.col(value_col).cast("double")
     probs = [i / ranges for i in range(1, ranges)]
     bound_row = values.agg(F.percentile_approx(as_double, probs, 10000).alias("b")).first()

@@ -16,6 +16,7 @@ from paylens.operators import factors as fm
 from paylens.operators import ledger as lm
 from paylens.operators.monthly import monthly_user_game_revenue, with_month
 from paylens.schemas import MONEY_SUM
+from paylens.sources.scratch import materialize
 
 
 def _money_total(c: str = "revenue_amount_usd"):
@@ -219,7 +220,7 @@ def model_reconciliation(current: DataFrame) -> DataFrame:
     current payments, so the feed is deduplicated and aggregated once and
     the three branches reuse that exchange.
     """
-    games = monthly_user_game_revenue(current)
+    games = materialize(monthly_user_game_revenue(current))
     monthly = fm.factor_monthly_from_games(games)
     kpis = games.groupBy("payment_month").agg(_money_total("total_revenue").alias("revenue"))
     factor_net = (

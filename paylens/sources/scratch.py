@@ -30,3 +30,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the scratch root that no earlier run has used."""
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it read back.
+
+    Used for small intermediate tables (one row per user and month, or per
+    user) that several parts of a plan read, such as the data set's horizon
+    and the per-user windows: the feed is then deduplicated and aggregated
+    once, and a lost executor recomputes nothing upstream of the table.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
