@@ -200,14 +200,20 @@ def factor_rows(current: DataFrame, lifetime: str = "wrapped") -> DataFrame:
     return factor_rows_from_monthly(factor_monthly_revenue(current), lifetime)
 
 
-def factor_rows_from_monthly(monthly: DataFrame, lifetime: str = "wrapped") -> DataFrame:
+def factor_rows_from_monthly(
+    monthly: DataFrame, lifetime: str = "wrapped", horizon: Column | None = None
+) -> DataFrame:
     """Factor rows from (user_id, payment_month, revenue) with NULLs as 0.
 
     The monthly table is materialized first: the horizon and the per-user
-    windows both read it, and the feed behind it is processed once.
+    windows both read it, and the feed behind it is processed once.  A
+    caller that recomputes only some users passes the data set's
+    ``horizon`` explicitly.
     """
     monthly = materialize(monthly)
-    padded = padded_series(user_series(monthly, horizon_month(monthly)))
+    if horizon is None:
+        horizon = horizon_month(monthly)
+    padded = padded_series(user_series(monthly, horizon))
     padded = padded.withColumn("churn_month", churn_month_of(padded))
     return _factor_columns(padded, lifetime)
 
