@@ -99,21 +99,16 @@ def publish(spark: SparkSession, root: str, run_id: str) -> None:
 
 def published_run(spark: SparkSession, root: str) -> str | None:
     """The run id currently published under ``root``, if any."""
-    _, final, fs = _hadoop_fs(spark, os.path.join(root, POINTER))
+    jvm, final, fs = _hadoop_fs(spark, os.path.join(root, POINTER))
     if not fs.exists(final):
         return None
+    # Spark's file sources skip names starting with "_", so the pointer is
+    # read through the file system's own stream.
     stream = fs.open(final)
     try:
-        data = bytearray()
-        buf = bytearray(4096)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(buf[:n])
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
     finally:
         stream.close()
-    return data.decode("utf-8").strip()
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -10,7 +10,8 @@ position: the second ``game_name`` becomes ``game_name_1``.
 
 Text is written exactly: surrounding spaces are kept, NULL is an empty
 field and an empty string is ``""``; timestamps keep microseconds and
-their UTC offset.
+their UTC offset.  A text value made of a single NUL character would read
+back as an empty string.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ CSV_OPTIONS = {
 }
 
 
+# Spark's reader turns a quoted empty field into the NULL token when the
+# two coincide; quoted empty fields are read as this mark (a NUL character,
+# which does not occur in the extract's text) and turned back into "".
+_EMPTY_MARK = "\u0000"
+
+
 def export_header(columns: list[str]) -> list[str]:
     """Header names of the export: ``game_name_1`` is written as ``game_name``."""
     return ["game_name" if c == "game_name_1" else c for c in columns]
@@ -92,12 +99,20 @@ def read_extract_csv(spark: SparkSession, path: str, types: T.StructType = EXTRA
         names = resolve_header(next(csv.reader([first["value"]])))
     by_name = {f.name: f.dataType for f in types.fields}
     schema = T.StructType([T.StructField(n, by_name.get(n, T.StringType()), True) for n in names])
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *[
+            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+            for c in df.columns
+        ]
+    )
