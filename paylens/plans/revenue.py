@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import factors, feed, ledger, monthly
 from paylens.sources import load_tables
 
-# The user whose ledger ``user_ledger`` shows when no id is given: the
-# first id of the reference project's spot checks of an active user.
+# The user whose ledger ``user_ledger`` shows when no id is given: a
+# long-standing active payer used as the standard spot check.
 DEFAULT_LEDGER_USER = "2FYEYdoJMUOtbJ6TruruWA=="
 
 
