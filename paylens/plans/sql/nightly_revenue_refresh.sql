@@ -21,7 +21,7 @@ WITH latest AS (
     SELECT *
     FROM game_payments
     QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1
-),
+)
 SELECT payment_id, user_id, game_name, payment_date, revenue_amount_usd, loaded_at,
        CASE
            WHEN user_id IS NULL THEN 'null_user_id'

@@ -3,7 +3,7 @@
 import importlib
 import inspect
 
-PLAN_MODULES = ["revenue", "reports", "audit"]
+PLAN_MODULES = ["revenue", "reports", "audit", "nightly"]
 
 
 def job_functions():
