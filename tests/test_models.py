@@ -1,7 +1,8 @@
 """Predictive and approximate tables checked against brute-force figures:
 churn scores by held-out ranking quality and order independence, the
-forecast by an exact linear extrapolation, clusters and lifetime value by
-their populations, and per-segment payer counts by their error bound."""
+forecast by an exact linear extrapolation, clusters by their population,
+lifetime value by its population and by how it ranks revenue paid after a
+held-out cut, and per-segment payer counts by their error bound."""
 
 import datetime as dt
 import os
@@ -118,3 +119,55 @@ def test_approx_payers_by_segment_within_bound(spark):
         r = got[key]
         assert r.payments == payments
         assert abs(r.approx_payers - payers) <= (2 if payers < 40 else 0.05 * payers)
+
+
+def _ranks(xs):
+    order = sorted(range(len(xs)), key=lambda i: xs[i])
+    out = [0.0] * len(xs)
+    i = 0
+    while i < len(order):
+        j = i
+        while j + 1 < len(order) and xs[order[j + 1]] == xs[order[i]]:
+            j += 1
+        for k in range(i, j + 1):
+            out[order[k]] = (i + j) / 2.0
+        i = j + 1
+    return out
+
+
+def _spearman(a, b):
+    ra, rb = _ranks(a), _ranks(b)
+    n = len(ra)
+    ma, mb = sum(ra) / n, sum(rb) / n
+    cov = sum((x - ma) * (y - mb) for x, y in zip(ra, rb))
+    va = sum((x - ma) ** 2 for x in ra) ** 0.5
+    vb = sum((y - mb) ** 2 for y in rb) ** 0.5
+    return cov / (va * vb)
+
+
+def test_lifetime_value_ranks_held_out_revenue(spark):
+    # Train on the feed cut twelve months before the horizon, then compare
+    # each recent payer's prediction with what they actually paid later.
+    folder = os.path.join(data_dir(), "sf0.01")
+    rows = _current_rows(folder)
+    horizon = max(_month(r["payment_date"]) for r in rows)
+    cut = horizon - 12
+    t = load_tables(spark, folder)
+    cur = feed.current_payments(t.payments)
+    past = cur.filter(F.year("payment_date") * 12 + F.month("payment_date") <= cut)
+    preds = models.lifetime_value_prediction(past, t.users).collect()
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r["user_id"], []).append((_month(r["payment_date"]), float(r["revenue_amount_usd"] or 0)))
+    predicted, early, actual = [], [], []
+    for p in preds:
+        f = _month(p.first_month)
+        if f > cut - 2:
+            continue
+        predicted.append(p.predicted_revenue_12m)
+        early.append(p.early_revenue)
+        actual.append(sum(v for m, v in by_user[p.user_id] if f + 3 <= m < f + 15))
+    assert len(actual) > 100
+    model_rho = _spearman(predicted, actual)
+    assert model_rho > 0.2
+    assert model_rho > _spearman(early, actual)
