@@ -1,29 +1,27 @@
 """Where jobs put intermediate files.
 
-Intermediate tables and exports go under the session's checkpoint folder
-(``spark.checkpoint.dir``), a location every executor can reach.  Only a
-single-machine session (``local`` master) without that setting gets a
-fresh temporary folder, recorded in the session so later steps agree.
+Intermediate tables go under the session's ``spark.checkpoint.dir``, a
+folder that every executor can reach.  A session that leaves it unset gets
+a folder inside its warehouse, which Spark shares between the driver and
+the executors as well; no job ever writes to a machine-local temp folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate files."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="paylens-")
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_intermediate")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -32,7 +30,7 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return it read back.
 
     Used for small intermediate tables (one row per user and month, or per
@@ -42,3 +40,14 @@ def materialize(df):
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the scratch root and read it back.
+
+    Unlike a checkpoint, the table keeps its columns apart, so later steps
+    read only those they use.
+    """
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
