@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paylens.llm.fingerprints import edit_resistance
+from paylens.llm.mixing import mix_sources
 from paylens.llm.near_duplicates import near_duplicate_groups
 from paylens.sources.tables import table_path
 
@@ -15,3 +18,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component and shingle count of every document, on four-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle=4)
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit of its last quarter."""
+    return edit_resistance(_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mixture takes of every document."""
+    mixture, sizes = mix_sources(_table(spark, folder, "documents"))
+    taken = mixture.groupBy("id").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    return sizes.join(taken, "id", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
