@@ -2,19 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.fertility import judge_texts
 from paylens.llm.fingerprints import edit_resistance
-from paylens.llm.mixing import mix_sources
+from paylens.llm.html_blocks import extract_main_text, train_labeller
+from paylens.llm.language import identify_languages, learn_languages
+from paylens.llm.mixing import WHITE_SPACE, mix_sources
 from paylens.llm.near_duplicates import near_duplicate_groups
+from paylens.llm.passages import remove_repeated_passages
+from paylens.llm.quality import learn_quality, score_quality
+from paylens.llm.tokens import encode_texts
+from paylens.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from paylens.sources.tables import table_path
 
+#: Sites and sections that are always taken or left out.
+SITE_RULES = (
+    Rule("org/", ALLOW), Rule("example.org/es/", BLOCK), Rule("example.org/en/1", BLOCK), Rule("com/fr/", ALLOW), Rule("com/de/", BLOCK),
+)
+#: A document is taken as good from this score on.
+GOOD_QUALITY = 0.3
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that models don't learn from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, learn_languages(docs.where(~_held_out(4, 2))))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component and shingle count of every document, on four-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle=4)
@@ -32,3 +58,41 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(taken, "id", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's address is allowed, by site rules and general patterns."""
+    return filter_urls(_table(spark, folder, "pages"), list(SITE_RULES))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of every document's text in the public SentencePiece vocabulary."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(docs).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+
+
+def passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stay when repeated passages are removed."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return extract_main_text(pages, train_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(5, 0))
+    scores = score_quality(docs, learn_quality(docs.join(labels, "doc_id")))
+    good = (F.col("score") >= GOOD_QUALITY).cast("int")
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", good.alias("predicted"))
+
+
+def tokeniser_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts, tokeniser measures and verdict of every document."""
+    return judge_texts(_table(spark, folder, "documents"))
