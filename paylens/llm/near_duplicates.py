@@ -12,9 +12,9 @@ least ``min_percent`` of their union.  The steps:
    The packed bits give an estimate of each such pair's overlap, corrected for
    bits that agree by chance; pairs far below the threshold are let go.
 4. The other pairs are confirmed on their full shingle sets.
-5. A band may still hold documents of several components.  Those are compared
-   with each other on their packed bits, in tiles of bounded size, and confirmed
-   in the same way, so that no band is capped.
+5. A band may still hold documents of several components.  Their full sets are
+   compared in tiles of bounded size, so that no band is capped and only links leave
+   a tile.
 
 A pair at the threshold shares a band with a probability of 99.995 percent,
 more similar pairs nearly always.  Every confirmed link is exact.
@@ -40,6 +40,8 @@ WORDS64 = -(-MINIMA * BITS // 64)
 #: Estimates this many standard deviations under the threshold are let go.
 DEVIATIONS = 5
 TILE = 2048
+#: Shingles that are compared at once within a tile.
+COLUMNS = 4096
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWEST_BITS = np.uint64(0x1111111111111111)
 
@@ -165,24 +167,42 @@ def _runs(batches, keys: int) -> Iterator[pa.Table]:
         yield rest
 
 
-def _across_components(least: float):
-    """Likely pairs between components within each tile of a band."""
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Size of the intersection of each left with each right set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n[shingle] > 1
+    owner, shingle = owner[shared], (np.cumsum(n > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int((n > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(shingle, (at, at + COLUMNS))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[a:b], shingle[a:b] - at] = 1
+        out += holds[left] @ holds[right].T
+    return out
+
+
+def _across_components(min_percent: int):
+    """Links between components within each tile of a band: for each document one
+    to each other component that it is linked with."""
 
     def run(batches):
         for tile in _runs(batches, 3):
             low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
             part, node, comp = (tile[c].to_numpy() for c in ("part", "node", "component"))
-            bits = _bit_rows(tile["bits"])
+            if comp.min() == comp.max():
+                continue
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile["shingles"]]
+            sizes = np.array([len(s) for s in sets])
             left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-            for at in range(0, len(left), 64):
-                rows = left[at : at + 64]
-                near = estimate(bits[rows, None], bits[None, right]) >= least
-                near &= comp[rows, None] != comp[None, right]
-                if low == high:
-                    near &= node[rows, None] < node[None, right]
-                i, j = np.nonzero(near)
-                a, b = node[rows[i]], node[right[j]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            both = _overlaps(sets, left, right)
+            linked = 100 * both >= min_percent * (sizes[left, None] + sizes[right] - both)
+            i, j = np.nonzero(linked & (comp[left, None] != comp[right]))
+            _, some = np.unique(np.stack([i, comp[right[j]]]), axis=1, return_index=True)
+            a, b = node[left[i[some]]], node[right[j[some]]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return run
 
@@ -220,17 +240,17 @@ def near_duplicate_groups(
     members = stored(banded.join(stored(meeting, "shared-bands"), "band"), "band-members")
     bits = firsts.select("node", "bits")
 
+    # Both sides of these joins grow with the documents, so neither is broadcast.
+    met = members.select("node").distinct().hint("merge")
+    sets = stored(
+        texts.join(met, "node", "left_semi").mapInArrow(_shingle_bytes(shingle), "node long, shingles binary"), "shingle-sets"
+    )
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "likely-pairs")
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = stored(
-            texts.join(involved, "node", "left_semi").mapInArrow(_shingle_bytes(shingle), "node long, shingles binary"),
-            "shingle-sets",
-        )
-        return (
-            pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_of_b")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_of_a")), "a")
-            .mapInArrow(_confirmed(min_percent), "a long, b long")
+        pairs = stored(pairs, "likely-pairs").hint("merge")
+        with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_of_b")), "b").hint("merge")
+        return with_b.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_of_a")), "a").mapInArrow(
+            _confirmed(min_percent), "a long, b long"
         )
 
     least = least_estimate(min_percent)
@@ -251,21 +271,21 @@ def near_duplicate_groups(
     parts = F.ceil(F.col("size") / TILE).cast("long")
     tiles = (
         wide.join(stored(mixed.select("band"), "mixed-bands"), "band")
-        .join(bits, "node")
+        .hint("merge")
+        .join(sets, "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .select(
             "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-            "part", "node", "component", "bits",
+            "part", "node", "component", "shingles",
         )
     )
     across = (
         tiles.repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high")
-        .mapInArrow(_across_components(least), "a long, b long")
-        .distinct()
+        .mapInArrow(_across_components(min_percent), "a long, b long")
     )
-    more = stored(confirmed(across.join(stars, ["a", "b"], "left_anti")), "more-links")
+    more = stored(across.distinct(), "more-links")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
