@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paylens.operators.factors import FULL_LIFETIME_COLUMNS, factor_monthly_revenue, factor_rows_from_monthly
 from paylens.operators.monthly import with_month
 from paylens.schemas import PAYMENTS_SCHEMA
-from paylens.streaming.feed import bucket_of, merge_into_versions
+from paylens.streaming.feed import bucket_of, version_changes
 from paylens.streaming.partitions import (
     BatchCache,
     distinct_values,
@@ -74,12 +74,13 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
     paths = _paths(root)
     cache = BatchCache()
     try:
-        changes = merge_into_versions(batch, paths["versions"], buckets, cache)
+        changes = version_changes(batch, paths["versions"], buckets, cache)
         removed = _with_bucket(changes.removed, buckets)
         added = cache.keep(_with_bucket(changes.added, buckets))
         changed_users = cache.keep(removed.select("user_id", BUCKET).unionByName(added.select("user_id", BUCKET)).distinct())
         touched = distinct_values(changed_users, BUCKET)
         if not touched:
+            changes.commit()
             return
         copy_schema = T.StructType(list(PAYMENTS_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
         existing = read_partitions(spark, paths["current_by_user"], copy_schema, BUCKET, touched)
@@ -89,11 +90,9 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
 
         old_last = read_live(spark, paths["last_paid"], LAST_SCHEMA, BUCKET)
         old_horizon = old_last.agg(F.max("last_paid_month")).first()[0]
-        new_last_touched = freeze(
-            with_month(content).groupBy("user_id", BUCKET).agg(F.max("payment_month").alias("last_paid_month"))
-        )
-        replace_partitions(new_last_touched.select(*LAST_SCHEMA.fieldNames()), paths["last_paid"], BUCKET, touched)
-        last = read_live(spark, paths["last_paid"], LAST_SCHEMA, BUCKET)
+        new_last = with_month(content).groupBy("user_id", BUCKET).agg(F.max("payment_month").alias("last_paid_month"))
+        new_last = freeze(new_last.select(*LAST_SCHEMA.fieldNames()))
+        last = old_last.filter(~F.col(BUCKET).isin(touched)).unionByName(new_last)
         new_horizon = last.agg(F.max("last_paid_month")).first()[0]
 
         affected = changed_users
@@ -114,6 +113,9 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
         )
         merged = freeze(kept.unionByName(fresh.select(*factor_schema.fieldNames())))
         replace_partitions(merged, paths["factors"], BUCKET, affected_buckets)
+        # What the next batch compares with comes last, so that this one can run again.
+        replace_partitions(new_last, paths["last_paid"], BUCKET, touched)
+        changes.commit()
     finally:
         cache.release()
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paylens.streaming.feed import merge_into_versions, read_current_payments, read_quarantine
+from paylens.streaming.feed import version_changes, read_current_payments, read_quarantine
 
 
 def start_payment_ingest(
@@ -22,7 +22,7 @@ def start_payment_ingest(
     """
     versions = os.path.join(root, "versions")
     writer = stream.writeStream.foreachBatch(
-        lambda df, _batch_id: merge_into_versions(df, versions, buckets)
+        lambda df, _batch_id: version_changes(df, versions, buckets).commit()
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -120,3 +120,49 @@ def test_late_rows_are_routed_once(spark, workdir):
     )
     got = maintained.read_late_payments(spark, tables).collect()
     assert [(r.payment_id, r.delay_days) for r in got] == [(1, 59)]
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_after(monkeypatch, module, writes):
+    """Let a streaming module's table writes fail after the first ``writes``."""
+    from paylens.streaming import feed as stream_feed
+    from paylens.streaming.partitions import replace_partitions
+
+    left = [writes]
+
+    def write(*args):
+        if not left[0]:
+            raise Stopped
+        left[0] -= 1
+        replace_partitions(*args)
+
+    for m in (module, stream_feed):
+        monkeypatch.setattr(m, "replace_partitions", write)
+
+
+@pytest.mark.parametrize("writes", range(4))
+def test_batches_run_again_after_a_stop(spark, workdir, monkeypatch, writes):
+    table = maintained.daily_revenue_table()
+    jobs = {
+        maintained: lambda batch, root: maintained.process_batch(batch, root, table, 4),
+        factor_refresh: lambda batch, root: factor_refresh.refresh_slice(batch, root, 4),
+    }
+    for module, process in jobs.items():
+        root = os.path.join(workdir, module.__name__)
+        for part in SLICES:
+            batch = payments_df(spark, part)
+            with monkeypatch.context() as patch:
+                stop_after(patch, module, writes)
+                try:
+                    process(batch, root)
+                except Stopped:
+                    pass
+            process(batch, root)
+    current = feed.current_payments(payments_df(spark, all_rows()))
+    days = maintained.read_output(spark, os.path.join(workdir, maintained.__name__), table)
+    assert rows(days) == rows(reports.daily_revenue(current))
+    found = factor_refresh.read_factors(spark, os.path.join(workdir, factor_refresh.__name__))
+    assert rows(found) == rows(factors.factor_rows(current).select(*factor_refresh.REFRESH_COLUMNS))
