@@ -115,10 +115,10 @@ def cohort_ltv(current: DataFrame) -> DataFrame:
 
 
 def _month_spine(lo: Column, hi: Column, spark_df: DataFrame) -> DataFrame:
-    """One row per month start from ``lo`` to ``hi`` (scalar columns)."""
-    return spark_df.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("payment_month")
-    )
+    """One row per month start from ``lo`` to ``hi`` (scalar columns); none if
+    ``hi`` comes first."""
+    months = F.when(lo <= hi, F.sequence(lo, F.greatest(lo, hi), F.expr("INTERVAL 1 MONTH")))
+    return spark_df.sparkSession.range(1).select(F.explode(months).alias("payment_month"))
 
 
 def net_revenue_retention(current: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def test_forecast_extends_an_exact_linear_trend(spark):
         assert abs(one.upper - one.lower) < 1e-6
 
 
+def test_forecast_uses_the_whole_history(spark):
+    # Made-up series of 18 months: flat at first, then higher.
+    rows = [("u1", "g1", dt.date(2021 + i // 12, i % 12 + 1, 3), 100 if i < 6 else 200) for i in range(18)]
+    whole = models.revenue_forecast(feed.current_payments(payments_df(spark, rows)), months_ahead=1).collect()
+    late = models.revenue_forecast(feed.current_payments(payments_df(spark, rows[6:])), months_ahead=1).collect()
+    assert abs(late[0].forecast_revenue - 200.0) < 1e-6 < whole[0].forecast_revenue - 200.0
+
+
 def test_payer_clusters_cover_every_payer_once(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     payers = {r["user_id"] for r in _current_rows(folder)}
@@ -94,7 +102,7 @@ def test_lifetime_value_scores_exactly_the_recent_payers(spark):
         m = _month(r["payment_date"])
         first[r["user_id"]] = min(first.get(r["user_id"], m), m)
         last = max(last, m)
-    recent = {u for u, f in first.items() if f + 2 <= last < f + 14}
+    recent = {u for u, f in first.items() if last < f + 14}
     t = load_tables(spark, folder)
     out = models.lifetime_value_prediction(feed.current_payments(t.payments), t.users).collect()
     assert Counter(r.user_id for r in out) == Counter(recent)
