@@ -98,9 +98,9 @@ def refund_rates(current: DataFrame) -> DataFrame:
     )
 
 
-def factor_bridge(factor_rows: DataFrame) -> DataFrame:
-    """Monthly totals of the four factors, the net change and the number
-    of rows carrying each label."""
+def factor_bridge(factor_rows: DataFrame, by: tuple[str, ...] = ("payment_month",)) -> DataFrame:
+    """Totals of the four factors, the net change and the number of rows
+    carrying each label, for each month or other group."""
     label = F.col("revenue_change_factors")
 
     def total(c):
@@ -109,7 +109,7 @@ def factor_bridge(factor_rows: DataFrame) -> DataFrame:
     def count_of(name, text):
         return F.count(F.when(label == text, 1)).alias(name)
 
-    return factor_rows.groupBy("payment_month").agg(
+    return factor_rows.groupBy(*by).agg(
         total("new_user_revenue"),
         total("expansion_revenue"),
         total("contraction_revenue"),

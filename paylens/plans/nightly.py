@@ -78,37 +78,32 @@ def validate_inputs(payments: DataFrame, users_df: DataFrame, updates: DataFrame
         raise InputValidationError(f"paid_user_updates has {bad} rows without user, time or delete flag")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def _markers(spark: SparkSession, root: str):
+    """The file system of ``root`` and the names of its publication marks, oldest
+    first."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{POINTER}-*"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, sorted(status.getPath().getName() for status in fs.globStatus(pattern) or [])
 
 
 def publish(spark: SparkSession, root: str, run_id: str) -> None:
-    """Point readers at ``run_id`` by atomically replacing the pointer file."""
-    jvm, final, fs = _hadoop_fs(spark, os.path.join(root, POINTER))
-    tmp = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f".{POINTER}-{run_id}"))
-    out = fs.create(tmp, True)
-    out.write(bytearray(run_id.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, final):
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish run {run_id} under {root}")
+    """Point readers at ``run_id`` by adding an empty file that names it.
+
+    Readers take the newest mark.  No mark is ever replaced, so that there is a
+    published run at any moment, also where files can't be overwritten.
+    """
+    fs, names = _markers(spark, root)
+    number = int(names[-1].split("-")[1]) + 1 if names else 0
+    mark = os.path.join(root, f"{POINTER}-{number:09d}-{run_id}")
+    if not fs.createNewFile(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)):
+        raise OSError(f"could not publish run {run_id} under {root}")
 
 
 def published_run(spark: SparkSession, root: str) -> str | None:
     """The run id currently published under ``root``, if any."""
-    jvm, final, fs = _hadoop_fs(spark, os.path.join(root, POINTER))
-    if not fs.exists(final):
-        return None
-    # Spark's file sources skip names starting with "_", so the pointer is
-    # read through the file system's own stream.
-    stream = fs.open(final)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
+    _, names = _markers(spark, root)
+    return names[-1].split("-", 2)[2] if names else None
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -38,6 +38,16 @@ def factor_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return reports.factor_bridge(factors.factor_rows(_current(spark, folder)))
 
 
+def cohort_factor_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue bridge of the factor model for each month and first-payment cohort."""
+    return reports.factor_bridge(factors.factor_rows(_current(spark, folder)), ("payment_month", "engagement_month"))
+
+
+def payer_game_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Payers moving from one main game to another between their paid months."""
+    return behaviour.payer_game_migration(_current(spark, folder))
+
+
 def ledger_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly MRR bridge of the delta ledger."""
     t = load_tables(spark, folder)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import factors, feed, ledger, monthly
 from paylens.sources import load_tables
 
-# The user whose ledger ``user_ledger`` shows when no id is given: a
-# long-standing active payer used as the standard spot check.
-DEFAULT_LEDGER_USER = "2FYEYdoJMUOtbJ6TruruWA=="
+# The user whose ledger ``user_ledger`` shows when no id is given: the reseller
+# account, which holds about a tenth of all payments.
+DEFAULT_LEDGER_USER = "76gMpsBGLVzAsPjrVvSWcA=="
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from paylens.operators import factors, feed, ledger, reports
+from paylens.operators import behaviour, cohorts, factors, feed, ledger, reports
+from paylens.plans import revenue
 from tests.fixtures import CORE_PAYMENTS, CORE_USERS, d, money, payments_df, users_df
 
 FACTOR_KEYS = [
@@ -232,3 +233,35 @@ def test_empty_input(spark):
     assert f.count() == 0 and led.count() == 0
     assert f.columns == factors.FACTOR_COLUMNS
     assert led.columns == ledger.LEDGER_COLUMNS
+
+
+def test_cohort_bridges_add_up_to_the_monthly_bridge(spark):
+    made = factors.factor_rows(feed.current_payments(payments_df(spark, CORE_PAYMENTS)))
+    sums = Counter()
+    for r in reports.factor_bridge(made, ("payment_month", "engagement_month")).collect():
+        assert r.new_users == (r.users if r.payment_month == r.engagement_month else 0)
+        for name, value in r.asDict().items():
+            if name not in ("payment_month", "engagement_month"):
+                sums[r.payment_month, name] += value
+    for r in reports.factor_bridge(made).collect():
+        assert all(sums[r.payment_month, n] == v for n, v in r.asDict().items() if n != "payment_month")
+
+
+def test_game_migration(spark):
+    # Made-up payments: u1 moves from a to b, with a tie in May; u2 stays.
+    rows = [
+        ("u1", "A ", d("2022-03-01"), 5), ("u1", "b", d("2022-03-02"), 2), ("u1", "b", d("2022-05-02"), 3),
+        ("u1", "c", d("2022-05-03"), 3), ("u1", None, d("2022-06-03"), 3), ("u2", "a", d("2022-03-03"), 1), ("u2", "a", d("2022-05-03"), 1),
+    ]
+    found = behaviour.payer_game_migration(feed.current_payments(payments_df(spark, rows))).collect()
+    got = {(r.payment_month.month, r.from_game, r.to_game): tuple(map(int, r[3:])) for r in found}
+    assert got == {(3, None, "a"): (2, 1, 8, 2), (5, "a", "b"): (1, 1, 6, 3), (5, "a", "a"): (1, 0, 1, 0)}
+
+
+def test_the_standard_ledger_user_pays(spark, small_dir):
+    assert not revenue.user_ledger(spark, small_dir).isEmpty()
+
+
+def test_retention_of_a_single_month_has_no_rows(spark):
+    one = feed.current_payments(payments_df(spark, [("u1", "a", d("2022-03-01"), 5)]))
+    assert cohorts.net_revenue_retention(one).count() == 0

@@ -37,3 +37,19 @@ def test_failed_run_leaves_published_tables(spark, tmp_path):
         nightly.refresh_revenue_tables(spark, bad, root)
     assert nightly.published_run(spark, root) == run
     assert nightly.read_published(spark, root, "monthly_kpis").count() == before
+
+
+def test_run_that_fails_between_writes_leaves_published_tables(spark, monkeypatch):
+    folder = os.path.join(data_dir(), "sf0.001")
+    root = tempfile.mkdtemp(prefix="paylens-nightly-")
+    nightly.refresh_revenue_tables(spark, folder, root)
+    run = nightly.published_run(spark, root)
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(nightly.ledger, "build_ledger", fail)
+    with pytest.raises(RuntimeError):
+        nightly.refresh_revenue_tables(spark, folder, root)
+    assert nightly.published_run(spark, root) == run
+    assert nightly.read_published(spark, root, "revenue_ledger").count() > 0
