@@ -8,12 +8,15 @@ or repeat themselves.
 
 from __future__ import annotations
 
+from array import array
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.tokens import encoder, read_model
+from paylens.llm.tokens import LITERAL, SPACE, PieceEncoder, read_model
 from paylens.llm.words import find_words, mix, range_hashes, slices, windows
 from paylens.sources.scratch import stored
 
@@ -34,6 +37,29 @@ _LINE_BASE = 0x9FB21C651E98DF25
 _TEXT_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+class LibraryEncoder(PieceEncoder):
+    """The same ids, with new words split by the SentencePiece library.  It needs a
+    word at once, which measures of whole texts can afford."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        super().__init__(model)
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) < 2:
+            return super().__missing__(word)
+        packed = array("i", self.library.encode(word[1:].replace(LITERAL, SPACE))).tobytes()  # it adds the space itself
+        return self._remember(word, packed) if len(word) <= 64 else packed
+
+
+@lru_cache(1)
+def encoder(model: bytes) -> LibraryEncoder:
+    """One encoder for each Python process, which keeps what it remembers."""
+    return LibraryEncoder(model)
+
+
 def _repeats(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each hash whether its text has it twice or more, and whether earlier."""
     keys = mix(hashes + owner.astype(np.uint64) * _TEXT_BASE)
