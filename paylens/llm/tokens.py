@@ -34,7 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a U+2581 of the text while it is encoded; never in a valid text.
 LITERAL = "\ud800"
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_600_000
 REMEMBERED_PAIRS = 2_000_000
 NEVER = float("-inf")
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]*")
@@ -100,9 +100,8 @@ class PieceEncoder(dict):
         known = self.fitting[before * len(self.pieces) + piece] = self.merged("".join(pair)) == pair
         return known
 
-    def walk(self, chars: str) -> Iterator[tuple[int, str]]:
-        """Ids of a string of any length, each given out once it is final.  A
-        character outside the vocabulary has the id 0 and stands beside it."""
+    def walk(self, chars: str) -> Iterator[list[int]]:
+        """Ids of a string of any length, given out as soon as they are final."""
         fitting, tree, n, longest = self.fitting, self.tree, len(self.pieces), self.longest
         window = min(8 * longest, len(chars)) + longest + 1
         ids, sizes, done = [0] * window, [0] * window, 0  # of the piece that ends at done + i; size 0: not known yet
@@ -116,7 +115,7 @@ class PieceEncoder(dict):
                     paths.add(far - sizes[far])
                 final = paths.pop()
                 room = [0] * (final or longest)
-                yield from self._back(chars, done, ids, sizes, final)
+                yield self._back(chars, done, ids, sizes, final)
                 done, at = done + final, at - final
                 ids, sizes = ids[final:] + room, sizes[final:] + room
             before, node, end = ids[at] * n, tree, at
@@ -125,36 +124,35 @@ class PieceEncoder(dict):
                 if node is None:
                     break
                 end += 1
-                if not sizes[end] and "" in node:
+                if "" in node and not sizes[end]:
                     piece = node[""]
                     fits = fitting.get(before + piece)
                     if self._fits(ids[at], piece) if fits is None else fits:
                         ids[end], sizes[end] = piece, end - at
             if not sizes[at + 1]:
                 sizes[at + 1] = 1
-        yield from self._back(chars, done, ids, sizes, len(chars) - done)
+        yield self._back(chars, done, ids, sizes, len(chars) - done)
 
-    @staticmethod
-    def _back(chars: str, done: int, ids: list[int], sizes: list[int], end: int) -> list[tuple[int, str]]:
+    def _back(self, chars: str, done: int, ids: list[int], sizes: list[int], end: int) -> list[int]:
+        """Ids on the path to ``end``; characters outside the vocabulary as bytes."""
         out = []
         while end > 0:
-            out.append((ids[end], chars[done + end - 1]))
+            if ids[end]:
+                out.append(ids[end])
+            else:
+                char = chars[done + end - 1]
+                out.extend(self.byte_ids[b] for b in reversed((SPACE if char == LITERAL else char).encode()))
             end -= sizes[end]
-        return out[::-1]
+        out.reverse()
+        return out
 
     def __missing__(self, word: str) -> bytes:
         if len(word) <= 64:
-            cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
-            if cuts:
+            if not self.joined.issuperset(zip(word, word[1:])):
+                cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
                 packed = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
                 return self._remember(word, packed)
-        out: list[int] = []
-        for piece, char in self.walk(word):
-            if piece:
-                out.append(piece)
-            else:
-                out.extend(self.byte_ids[b] for b in (SPACE if char == LITERAL else char).encode())
-        packed = array("i", out).tobytes()
+        packed = b"".join([array("i", ids).tobytes() for ids in self.walk(word)])
         return self._remember(word, packed) if len(word) <= 64 else packed
 
     def _remember(self, word: str, packed: bytes) -> bytes:
