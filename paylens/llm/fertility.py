@@ -47,11 +47,11 @@ class LibraryEncoder(PieceEncoder):
         super().__init__(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
 
-    def __missing__(self, word: str) -> bytes:
+    def new_word(self, word: str) -> bytes:
         if len(word) < 2:
-            return super().__missing__(word)
-        packed = array("i", self.library.encode(word[1:].replace(LITERAL, SPACE))).tobytes()  # it adds the space itself
-        return self._remember(word, packed) if len(word) <= 64 else packed
+            return super().new_word(word)
+        ids = self.library.encode(word[1:].replace(LITERAL, SPACE))  # it adds the space itself
+        return array("i", ids).tobytes()
 
 
 @lru_cache(1)

@@ -34,7 +34,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a U+2581 of the text while it is encoded; never in a valid text.
 LITERAL = "\ud800"
-REMEMBERED_WORDS = 1_600_000
+#: Words remembered since the last change of generation; the generation before it is
+#: kept as well, so that frequent words are never split anew.
+REMEMBERED_WORDS = 400_000
+#: Tables are encoded in parts of about so many bytes, whatever the batches hold.
+PART_BYTES = 4 << 20
 REMEMBERED_PAIRS = 2_000_000
 NEVER = float("-inf")
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]*")
@@ -65,6 +69,7 @@ class PieceEncoder(dict):
         #: Neighbours that some piece holds; between others, every path has a boundary.
         self.joined = {pair for p in self.ids for pair in zip(p, p[1:])}
         self.fitting: dict[int, bool] = {}
+        self.older: dict[str, bytes] = {}
         self.tree: dict = {}  # character by character; "" has the id of a whole piece
         for piece, i in self.ids.items():
             node = self.tree
@@ -147,20 +152,20 @@ class PieceEncoder(dict):
         return out
 
     def __missing__(self, word: str) -> bytes:
+        packed = self.older.get(word) or self.new_word(word)
         if len(word) <= 64:
-            if not self.joined.issuperset(zip(word, word[1:])):
-                cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
-                packed = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
-                return self._remember(word, packed)
-        packed = b"".join([array("i", ids).tobytes() for ids in self.walk(word)])
-        return self._remember(word, packed) if len(word) <= 64 else packed
-
-    def _remember(self, word: str, packed: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = packed
+            if len(self) >= REMEMBERED_WORDS:
+                self.older = self.copy()
+                self.clear()
+            self[word] = packed
         return packed
 
+    def new_word(self, word: str) -> bytes:
+        if len(word) <= 64 and not self.joined.issuperset(zip(word, word[1:])):
+            cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
+            return b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        return b"".join([array("i", ids).tobytes() for ids in self.walk(word)])
+
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
@@ -192,8 +197,10 @@ def _with_column(docs: DataFrame, run, source: str, new: str, kind: T.DataType)
 
     def rows(batches):
         for batch in batches:
-            columns = [batch.column(docs_at) for docs_at in places]
-            yield pa.RecordBatch.from_arrays([*columns, run(batch.column(at))], [*kept, new])
+            step = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+            for part in (batch.slice(row, step) for row in range(0, batch.num_rows, step)):
+                columns = [part.column(docs_at) for docs_at in places]
+                yield pa.RecordBatch.from_arrays([*columns, run(part.column(at))], [*kept, new])
 
     places = [docs.columns.index(c) for c in kept]
     return docs.mapInArrow(rows, schema)
