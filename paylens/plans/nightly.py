@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from paylens.operators import factors, feed, ledger, reports, users
 from paylens.schemas import PAYMENTS_SCHEMA, USER_UPDATES_SCHEMA, USERS_SCHEMA
 from paylens.sources import load_tables
+from paylens.sources.published import publish, published_run, read_published
 from paylens.sources.scratch import new_scratch_path
 
-POINTER = "_PUBLISHED"
 # Tables written by a run, in dependency order.
 TABLES = [
     "ingest_payments",
@@ -38,6 +38,9 @@ TABLES = [
 ]
 
 
+__all__ = ["nightly_revenue_refresh", "published_run", "read_published", "refresh_revenue_tables"]
+
+
 class InputValidationError(ValueError):
     """The inputs break a promise the revenue tables rely on."""
 
@@ -78,42 +81,6 @@ def validate_inputs(payments: DataFrame, users_df: DataFrame, updates: DataFrame
         raise InputValidationError(f"paid_user_updates has {bad} rows without user, time or delete flag")
 
 
-def _markers(spark: SparkSession, root: str):
-    """The file system of ``root`` and the names of its publication marks, oldest
-    first."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{POINTER}-*"))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, sorted(status.getPath().getName() for status in fs.globStatus(pattern) or [])
-
-
-def publish(spark: SparkSession, root: str, run_id: str) -> None:
-    """Point readers at ``run_id`` by adding an empty file that names it.
-
-    Readers take the newest mark.  No mark is ever replaced, so that there is a
-    published run at any moment, also where files can't be overwritten.
-    """
-    fs, names = _markers(spark, root)
-    number = int(names[-1].split("-")[1]) + 1 if names else 0
-    mark = os.path.join(root, f"{POINTER}-{number:09d}-{run_id}")
-    if not fs.createNewFile(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)):
-        raise OSError(f"could not publish run {run_id} under {root}")
-
-
-def published_run(spark: SparkSession, root: str) -> str | None:
-    """The run id currently published under ``root``, if any."""
-    _, names = _markers(spark, root)
-    return names[-1].split("-", 2)[2] if names else None
-
-
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the currently published run."""
-    run = published_run(spark, root)
-    if run is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(os.path.join(root, f"run={run}", table))
-
-
 def refresh_revenue_tables(spark: SparkSession, folder: str, root: str, run_id: str | None = None) -> DataFrame:
     """Run the refresh over the inputs in ``folder`` into ``root``.
 

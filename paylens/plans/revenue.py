@@ -1,13 +1,20 @@
 """Jobs of the revenue models: current payments, monthly series, the
 factor model and the MRR ledgers.  Each takes a session and the folder
-holding the input tables."""
+holding the input tables.  Jobs with a ``root`` replace their table there, by
+default in the session's shared folder, and return it read back."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.operators import factors, feed, ledger, monthly
+from paylens.schemas import PAYMENT_COLUMNS
 from paylens.sources import load_tables
+from paylens.sources.published import replace_table
+from paylens.sources.scratch import scratch_root
 
 # The user whose ledger ``user_ledger`` shows when no id is given: the reseller
 # account, which holds about a tenth of all payments.
@@ -18,9 +25,21 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return feed.current_payments(load_tables(spark, folder).payments)
 
 
-def ingest_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Current, validated payments keyed by payment id."""
-    return _current(spark, folder)
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    return root or os.path.join(scratch_root(spark), "tables", name)
+
+
+def ingest_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the current payments under ``root`` and return the valid ones.
+
+    The table ``payments`` has two partitions, so that the feed is deduplicated
+    once: ``rejected=false`` are the current payments, ``rejected=true`` is the
+    quarantine, with the reason.
+    """
+    latest = feed.latest_versions(load_tables(spark, folder).payments).withColumn("reason", feed.rejection_reason())
+    latest = latest.withColumn("rejected", F.col("reason").isNotNull())
+    written = replace_table(latest, _root(spark, root, "ingest_payments"), "payments", "rejected")
+    return written.where("not rejected").select(*PAYMENT_COLUMNS)
 
 
 def payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +87,11 @@ def payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.payment_gaps(_current(spark, folder))
 
 
-def revenue_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue factor table (lifetime modulo 12)."""
+def revenue_factors(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the revenue factor table (lifetime modulo 12) under ``root``."""
     t = load_tables(spark, folder)
-    return factors.revenue_factors(t.payments, t.users)
+    table = factors.revenue_factors(t.payments, t.users)
+    return replace_table(table, _root(spark, root, "revenue_factors"), "revenue_factors")
 
 
 def revenue_factors_full_lifetime(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +100,11 @@ def revenue_factors_full_lifetime(spark: SparkSession, folder: str) -> DataFrame
     return factors.revenue_factors_full_lifetime(t.payments, t.users)
 
 
-def revenue_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The MRR movement ledger with whole monthly amounts."""
+def revenue_ledger(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the MRR movement ledger with whole monthly amounts under ``root``."""
     t = load_tables(spark, folder)
-    return ledger.revenue_ledger(t.payments, t.users)
+    table = ledger.revenue_ledger(t.payments, t.users)
+    return replace_table(table, _root(spark, root, "revenue_ledger"), "revenue_ledger")
 
 
 def delta_ledger(spark: SparkSession, folder: str) -> DataFrame:
