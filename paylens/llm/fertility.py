@@ -30,6 +30,9 @@ BAND, SHORT = 5.0, 8.0
 #: A band is never narrower than this share of the middle.
 LEAST_BAND = 0.03
 MEASURES = ("chars_per_token", "entropy_share")
+#: The variety of tokens is measured in blocks of so many, which every text with enough
+#: words fills, so that it doesn't depend on the length of a text.
+BLOCK = LEAST_WORDS
 #: Texts with more of their tokens spelled in bytes are rejected.  Line breaks count
 #: as bytes in the vocabulary, so they are left out.
 MOST_BYTES = 0.2
@@ -102,15 +105,29 @@ def count_words(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def entropy_share(ids: np.ndarray) -> float:
+    """Mean entropy of blocks of ``BLOCK`` tokens that cover the whole text, as a share
+    of what as many different tokens would have.  The last block ends with the text, and
+    a shorter text is one block."""
+    size = min(BLOCK, len(ids))
+    if size < 2:
+        return 0.0
+    whole = len(ids) // size * size
+    blocks = ids[:whole].reshape(-1, size)
+    if whole < len(ids):
+        blocks = np.concatenate((blocks, ids[None, -size:]))
+    blocks = np.sort(blocks, axis=1)
+    new = np.ones(blocks.shape, bool)
+    new[:, 1:] = blocks[:, 1:] != blocks[:, :-1]
+    n = np.diff(np.append(np.flatnonzero(new), new.size))
+    return float(1 - (n * np.log(n)).sum() / (new.size * np.log(size)))
+
+
 def token_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray, line_break: int) -> tuple[float, float, float]:
-    """Characters for each token, share of tokens that are bytes, and entropy of the
-    tokens as a share of what as many different tokens would have."""
+    """Characters for each token, share of tokens that are bytes, and ``entropy_share``."""
     if not len(ids):
         return 0.0, 0.0, 0.0
-    n = np.bincount(ids)
-    n = n[n > 0] / len(ids)
-    entropy = -(n * np.log(n)).sum() / np.log(max(len(ids), 2))
-    return chars / len(ids), float((is_byte[ids] & (ids != line_break)).mean()), float(entropy)
+    return chars / len(ids), float((is_byte[ids] & (ids != line_break)).mean()), entropy_share(ids)
 
 
 def measure_texts(docs: DataFrame, id_col: str, text_col: str, group_col: str, model_path: str | None) -> DataFrame:

@@ -1,9 +1,10 @@
+import random
 import re
 from collections import Counter
 
 from paylens.llm.fertility import judge_texts
 from paylens.llm.urls import ALLOW, Rule, filter_urls
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, sentence
 
 
 def counts(text):
@@ -27,6 +28,22 @@ def test_word_counts_and_verdicts(spark):
     assert found[0].kept
 
 
+def prose(draw, lang, words):
+    """Made-up text in which, as in real prose, few words are frequent and most are rare."""
+    known = list(dict.fromkeys(sentence(draw, lang, 20000).split()))
+    known += [a + b for a, b in zip(known, draw.sample(known, len(known)))]
+    known += [a + b for a in known[:100] for b in known[-100:]]
+    draw.shuffle(known)
+    return " ".join(draw.choices(known, [1 / (i + 20) for i in range(len(known))], k=words))
+
+
+def test_length_alone_rejects_no_text(spark):
+    draw = random.Random(6)
+    texts = [prose(draw, "aa", n) for n in [150, 200, 250, 300] * 15 + [50_000, 100_000]]
+    found = judge_texts(documents(spark, texts)).where("n_words >= 50000").collect()
+    assert len(found) == 2 and all(r.kept for r in found)
+
+
 def test_addresses(spark):
     rules = [Rule("org/", ALLOW), Rule("example.org/es/"), Rule("example.org/en/1")]
     cases = {
