@@ -88,7 +88,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels of four fifths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(5, 0))
-    scores = score_quality(docs, learn_quality(docs.join(labels, "doc_id")))
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    scores = score_quality(docs, learn_quality(hashed.join(labels, "doc_id"), hash_col="text_hash"))
     good = (F.col("score") >= GOOD_QUALITY).cast("int")
     return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", good.alias("predicted"))
 

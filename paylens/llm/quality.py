@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paylens.llm.words import find_words, mix, range_hashes, slices, windows
 
 SLOTS = 1 << 20
-#: About so many labelled rows are learned from at most; each is seen this often.
+#: About so many labelled texts are learned from at most; each is seen this often.
 MOST_LEARNED, ROUNDS = 6000, 3
 LEARNING_RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.1
 _SHAPE_BASE = 0xC2B2AE3D27D4EB4F
@@ -59,7 +59,7 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owner, keys % SLOTS, values / length[owner]
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+def fit(rows: list[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
     """Weights from slots, values and label of each row; slot ``SLOTS`` is the bias."""
     z, n, weights = (np.zeros(SLOTS + 1) for _ in range(3))
     rows = [(np.append(slots, SLOTS), np.append(values, 1.0), label) for slots, values, label in rows]
@@ -88,18 +88,26 @@ def _feature_rows(batches) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["draw", "label", "slots", "values"])
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> np.ndarray:
-    """Weights from the rows of ``labelled`` that have a label of 0 or 1.
+def learn_quality(
+    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", hash_col: str | None = None
+) -> np.ndarray:
+    """Weights from the rows of ``labelled`` that have a text and a label of 0 or 1.
 
-    If there are more than ``MOST_LEARNED`` rows, about so many are drawn by a hash
-    of their content.  Without labels every text scores one half.
+    Copies of a text count as one, with the mean of their labels.  If there are more
+    than ``MOST_LEARNED`` different texts, about so many are drawn by a hash of their
+    content.  Without labels every text scores one half.
+
+    ``hash_col`` names a column that has the ``xxhash64`` of the text.  If ``labelled``
+    is a join and the column was made before it, only drawn texts go through the join.
     """
-    rows = labelled.select(F.xxhash64(text_col).alias("draw"), F.col(label_col).cast("long").alias("label"), F.col(text_col).alias("text"))
-    rows = rows.where("label in (0, 1)")
-    share = MOST_LEARNED / max(rows.count(), MOST_LEARNED)
+    draw = F.col(hash_col) if hash_col else F.xxhash64(text_col)
+    rows = labelled.select(draw.alias("draw"), F.col(label_col).cast("long").alias("label"), F.col(text_col).alias("text"))
+    rows = rows.where("label in (0, 1) and text is not null")
+    share = MOST_LEARNED / max(rows.select("draw").distinct().count(), MOST_LEARNED)
     drawn = rows.where(F.shiftrightunsigned("draw", 11) / F.lit(2.0**53) < share)
-    found = drawn.mapInArrow(_feature_rows, "draw long, label long, slots binary, values binary").collect()
-    found.sort(key=lambda r: (r["draw"], r["label"]))
+    drawn = drawn.groupBy("draw").agg(F.avg("label").alias("label"), F.first("text").alias("text"))
+    found = drawn.mapInArrow(_feature_rows, "draw long, label double, slots binary, values binary").collect()
+    found.sort(key=lambda r: r["draw"])
     return fit([(np.frombuffer(r["slots"], np.int32), np.frombuffer(r["values"], np.float32), r["label"]) for r in found])
 
 
