@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.tokens import LITERAL, SPACE, PieceEncoder, read_model
@@ -164,8 +164,9 @@ def judge_texts(
 
     A text fails the base rules with fewer than 50 words or if over half of them are
     in repeated three-word runs.  The bands of ``group_col``, a language or script,
-    come from all of its texts that pass the base rules; rows without a group form
-    one.  Null texts count as empty.
+    come from all of its texts that pass the base rules.  A row without a group may be
+    in any language, so it has to fit the bands of one group, or those of all rows
+    without a group.  Null texts count as empty.
     """
     few = F.col("n_words") < LEAST_WORDS
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -176,12 +177,21 @@ def judge_texts(
     middle = good.groupBy("group").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in MEASURES])
     good = good.join(middle, good["group"].eqNullSafe(middle["group"])).drop(middle["group"])
     widths = [F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 1000).alias(f"{m}_off") for m in MEASURES]
-    bands = stored(good.groupBy("group", *[f"{m}_mid" for m in MEASURES]).agg(*widths), "bands")
-    fits = F.col("byte_share") <= MOST_BYTES
-    for m in MEASURES:
-        width = F.greatest(BAND * F.col(f"{m}_off"), LEAST_BAND * F.col(f"{m}_mid"))
-        width *= 1 + SHORT / F.sqrt(F.greatest("n_words", F.lit(1)))
-        fits &= F.abs(F.col(m) - F.col(f"{m}_mid")) <= width
+    limits = F.struct(*[f"{m}_{x}" for m in MEASURES for x in ("mid", "off")]).alias("limits")
+    bands = good.groupBy("group", *[f"{m}_mid" for m in MEASURES]).agg(*widths).select("group", limits)
+    bands = stored(bands, "bands")
+    own = bands.where("group is not null").select("group", F.array("limits").alias("bands"))
+    every = bands.agg(F.collect_list("limits").alias("bands")).select(F.lit(None).cast("string").alias("group"), "bands")
+    bands = own.union(every)
+
+    def fits(band: Column) -> Column:
+        fit = F.col("byte_share") <= MOST_BYTES
+        for m in MEASURES:
+            width = F.greatest(BAND * band[f"{m}_off"], LEAST_BAND * band[f"{m}_mid"])
+            width *= 1 + SHORT / F.sqrt(F.greatest("n_words", F.lit(1)))
+            fit &= F.abs(F.col(m) - band[f"{m}_mid"]) <= width
+        return fit
+
     judged = measured.join(bands, measured["group"].eqNullSafe(bands["group"]), "left").drop(bands["group"])
-    judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True)))
-    return judged.drop(*[f"{m}_{x}" for m in MEASURES for x in ("mid", "off")]).withColumnsRenamed({"id": id_col, "group": group_col})
+    judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.exists("bands", fits), F.lit(True)))
+    return judged.drop("bands").withColumnsRenamed({"id": id_col, "group": group_col})

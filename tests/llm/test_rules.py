@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from paylens.llm.fertility import judge_texts
 from paylens.llm.urls import ALLOW, Rule, filter_urls
 from tests.llm.rows import documents, odd_texts, sentence
@@ -44,6 +46,14 @@ def test_length_alone_rejects_no_text(spark):
     assert len(found) == 2 and all(r.kept for r in found)
 
 
+def test_texts_without_a_language_may_fit_any(spark):
+    draw = random.Random(8)
+    langs = ["aa"] * 40 + ["bb"] * 20 + ["aa"] * 40 + ["bb"] * 5
+    docs = documents(spark, [prose(draw, lang, 200) for lang in langs])
+    named = F.when(F.col("doc_id") < 40, "aa").when(F.col("doc_id") < 60, "bb")
+    assert judge_texts(docs.withColumn("lang", named)).where("lang is null and kept").count() == 45
+
+
 def test_addresses(spark):
     rules = [Rule("org/", ALLOW), Rule("example.org/es/"), Rule("example.org/en/1")]
     cases = {
