@@ -1,9 +1,9 @@
 """Quality rules on how well a public vocabulary splits a text.
 
-Ordinary text of a language has a typical number of characters for each token, few
-characters that must be spelled in bytes, and a typical variety of tokens.  Texts
-far outside the range of their language are rejected, beside texts that are short
-or repeat themselves.
+Ordinary text of a language has a typical number of characters for each token, a
+typical share of tokens that spell a character in bytes, and a typical variety of
+tokens.  Texts far outside the range of their language are rejected, beside texts
+that are short or repeat themselves.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ MOST_REPEATED_PERCENT = 50
 BAND, SHORT = 5.0, 8.0
 #: A band is never narrower than this share of the middle.
 LEAST_BAND = 0.03
-MEASURES = ("chars_per_token", "entropy_share")
+#: The same for the share of tokens spelled in bytes, whose middle is often zero.  Line
+#: breaks count as bytes in the vocabulary, so they are left out.
+LEAST_BYTE_BAND = 0.1
+MEASURES = ("chars_per_token", "byte_share", "entropy_share")
 #: The variety of tokens is measured in blocks of so many, which every text with enough
 #: words fills, so that it doesn't depend on the length of a text.
 BLOCK = LEAST_WORDS
-#: Texts with more of their tokens spelled in bytes are rejected.  Line breaks count
-#: as bytes in the vocabulary, so they are left out.
-MOST_BYTES = 0.2
 _LINE_BASE = 0x9FB21C651E98DF25
 _TEXT_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -134,7 +134,6 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, group_col: str, m
     texts = docs.select(F.col(id_col).alias("id"), F.col(group_col).cast("string").alias("group"), F.col(text_col).alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    measures = ("chars_per_token", "byte_share", "entropy_share")
 
     def run(batches):
         pieces = encoder(model.value)
@@ -146,10 +145,10 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, group_col: str, m
                 columns = [batch.column(0)[row:end], batch.column(1)[row:end]]
                 columns += [pa.array(found[c].astype(np.int64)) for c in counts]
                 columns += [pa.array(x, pa.float64()) for x in zip(*of)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "group", *counts, *measures])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "group", *counts, *MEASURES])
 
     kind = texts.schema["id"].dataType.simpleString()
-    fields = [f"id {kind}", "group string", *(f"{c} long" for c in counts), *(f"{m} double" for m in measures)]
+    fields = [f"id {kind}", "group string", *(f"{c} long" for c in counts), *(f"{m} double" for m in MEASURES)]
     return texts.mapInArrow(run, ", ".join(fields))
 
 
@@ -185,9 +184,10 @@ def judge_texts(
     bands = own.union(every)
 
     def fits(band: Column) -> Column:
-        fit = F.col("byte_share") <= MOST_BYTES
+        fit = F.lit(True)
         for m in MEASURES:
-            width = F.greatest(BAND * band[f"{m}_off"], LEAST_BAND * band[f"{m}_mid"])
+            least = F.lit(LEAST_BYTE_BAND) if m == "byte_share" else LEAST_BAND * band[f"{m}_mid"]
+            width = F.greatest(BAND * band[f"{m}_off"], least)
             width *= 1 + SHORT / F.sqrt(F.greatest("n_words", F.lit(1)))
             fit &= F.abs(F.col(m) - band[f"{m}_mid"]) <= width
         return fit

@@ -54,6 +54,18 @@ def test_texts_without_a_language_may_fit_any(spark):
     assert judge_texts(docs.withColumn("lang", named)).where("lang is null and kept").count() == 45
 
 
+def test_scripts_outside_the_vocabulary(spark):
+    draw = random.Random(9)
+    texts = [prose(draw, "aa", 200) for _ in range(40)]
+    rare = [text.translate({c: 0x1200 + 8 * (c - 97) for c in range(97, 123)}) for text in texts[:20]]
+    mixed = " ".join(a if i % 2 else b for i, (a, b) in enumerate(zip(texts[0].split(), rare[1].split())))
+    docs = documents(spark, texts + rare + [mixed])
+    lang = F.when(F.col("doc_id").between(40, 59), "rare").otherwise("aa")
+    found = {r.doc_id: r for r in judge_texts(docs.withColumn("lang", lang)).collect()}
+    assert all(found[i].kept for i in range(60)) and found[40].byte_share > 0.5
+    assert not found[60].kept
+
+
 def test_addresses(spark):
     rules = [Rule("org/", ALLOW), Rule("example.org/es/"), Rule("example.org/en/1")]
     cases = {
