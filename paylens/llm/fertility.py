@@ -33,6 +33,7 @@ LEAST_BAND = 0.03
 #: breaks count as bytes in the vocabulary, so they are left out.
 LEAST_BYTE_BAND = 0.1
 MEASURES = ("chars_per_token", "byte_share", "entropy_share")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: The variety of tokens is measured in blocks of so many, which every text with enough
 #: words fills, so that it doesn't depend on the length of a text.
 BLOCK = LEAST_WORDS
@@ -133,7 +134,6 @@ def token_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray, line_break:
 def measure_texts(docs: DataFrame, id_col: str, text_col: str, group_col: str, model_path: str | None) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.col(group_col).cast("string").alias("group"), F.col(text_col).alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def run(batches):
         pieces = encoder(model.value)
@@ -143,12 +143,12 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, group_col: str, m
                 texts = batch.column(2)[row:end].to_pylist()
                 of = [token_measures(pieces.encode(t), len(t or ""), pieces.is_byte, pieces.byte_ids[10]) for t in texts]
                 columns = [batch.column(0)[row:end], batch.column(1)[row:end]]
-                columns += [pa.array(found[c].astype(np.int64)) for c in counts]
+                columns += [pa.array(found[c].astype(np.int64)) for c in COUNTS]
                 columns += [pa.array(x, pa.float64()) for x in zip(*of)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "group", *counts, *MEASURES])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "group", *COUNTS, *MEASURES])
 
     kind = texts.schema["id"].dataType.simpleString()
-    fields = [f"id {kind}", "group string", *(f"{c} long" for c in counts), *(f"{m} double" for m in MEASURES)]
+    fields = [f"id {kind}", "group string", *(f"{c} long" for c in COUNTS), *(f"{m} double" for m in MEASURES)]
     return texts.mapInArrow(run, ", ".join(fields))
 
 
@@ -194,4 +194,5 @@ def judge_texts(
 
     judged = measured.join(bands, measured["group"].eqNullSafe(bands["group"]), "left").drop(bands["group"])
     judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.exists("bands", fits), F.lit(True)))
-    return judged.drop("bands").withColumnsRenamed({"id": id_col, "group": group_col})
+    columns = ["id", *COUNTS, "base_failed", "kept", "group", *MEASURES]
+    return judged.select(columns).withColumnsRenamed({"id": id_col, "group": group_col})

@@ -53,9 +53,9 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mixture takes of every document."""
-    mixture, sizes = mix_sources(_table(spark, folder, "documents"))
-    taken = mixture.groupBy("id").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
-    return sizes.join(taken, "id", "left").select(
+    mixture, sizes = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    taken = mixture.groupBy("row", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    return sizes.join(taken, ["row", "copy"], "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.columns import unused_names
 from paylens.llm.running import with_offset
 from paylens.sources.scratch import stored
 
@@ -104,9 +105,20 @@ def source_schedule(targets: DataFrame) -> DataFrame:
     return kept.select("slot", "source_no", "block").union(late)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """128 bits that tell different rows apart, whether or not they share an id."""
+    hashed = [F.col(f.name) for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    return F.struct(F.xxhash64(F.lit(1), *hashed).alias("a"), F.xxhash64(F.lit(2), *hashed).alias("b"))
+
+
 def document_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``(row, copy, id, source, size)`` for every row of ``docs``; equal rows have one
+    ``row`` and are numbered by ``copy``."""
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), words.alias("size"))
+    source = F.col(source_col).cast("string")
+    rows = docs.select(row_key(docs).alias("row"), F.col(id_col).alias("id"), source.alias("source"), words.alias("size"))
+    copies = rows.groupBy("row", "id", "source", "size").agg(F.count("*").alias("copies"))
+    return copies.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"), "id", "source", "size")
 
 
 def mix_sources(
@@ -114,27 +126,26 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """The mixture and the documents it was made from.
 
-    The first table has ``(slot, id, pass, first_word, end_word)``: slots in
+    The first table has ``(slot, row, copy, pass, first_word, end_word)``: slots in
     order make up the mixture, each with runs of words of some documents.  The
-    second has ``(id, source, size, source_size, target)`` for each document.
-    Rows that share an id count as one document, the one with the greatest
-    source and size; rows without an id, null texts and wordless texts are never
-    taken.  The same input and seed give the same mixture.
+    second has ``(row, copy, id, source, size, source_size, target)`` for each
+    document.  Every row is a document of its own, also where rows share an id or have
+    none; ``row`` and ``copy`` name it.  Null texts and wordless texts are never taken.
+    The same input and seed give the same mixture.
     """
-    sizes = document_sizes(docs, id_col, text_col, source_col)
-    sizes = stored(sizes.groupBy("id").agg(F.max(F.struct("source", "size")).alias("d")).select("id", "d.*"), "sizes")
+    sizes = stored(document_sizes(docs, id_col, text_col, source_col), "sizes")
     targets = stored(source_targets(sizes), "source-targets")
     sized = stored(sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"]), "sized")
 
     chunks = max(1, sizes.count() // ROWS_PER_CHUNK)
-    draw = F.xxhash64("id", F.lit(seed))
-    taken = sized.where("size > 0 and quota > 0 and id is not null").withColumn("draw", draw)
+    draw = F.xxhash64("row", "copy", F.lit(seed))
+    taken = sized.where("size > 0 and quota > 0").withColumn("draw", draw)
     taken = taken.withColumn("chunk", F.floor(F.shiftrightunsigned("draw", 11) / F.lit(2.0**53) * chunks))
-    placed = with_offset(taken, "source_no", "chunk", ["draw", "id"], "size", "start")
+    placed = with_offset(taken, "source_no", "chunk", ["draw", "row", "copy"], "size", "start")
 
     passes = F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("pass")
     runs = (
-        placed.select("id", "source_no", "source_size", "size", "quota", "start", passes)
+        placed.select("row", "copy", "source_no", "source_size", "size", "quota", "start", passes)
         .withColumn("start", F.col("start") + F.col("pass") * F.col("source_size"))
         .withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
         .where("start < end")
@@ -146,8 +157,8 @@ def mix_sources(
         .withColumn("end_word", F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start"))
     )
     mixture = runs.join(source_schedule(targets), ["source_no", "block"])
-    return mixture.select("slot", "id", "pass", "first_word", "end_word"), sized.select(
-        "id", "source", "size", "source_size", "target"
+    return mixture.select("slot", "row", "copy", "pass", "first_word", "end_word"), sized.select(
+        "row", "copy", "id", "source", "size", "source_size", "target"
     )
 
 
@@ -158,14 +169,16 @@ def mixed_documents(
     of ``docs``.  A document taken twice comes twice.  Where a source's target
     ends inside a document, the words up to there are kept, joined by spaces."""
     mixture, sizes = mix_sources(docs, id_col, text_col, source_col, **settings)
-    plan = mixture.groupBy("id", "pass").agg(F.min("slot").alias("_slot"), F.max("end_word").alias("_end"))
-    plan = stored(plan.join(sizes.select("id", "size"), "id").drop("pass"), "mixture").withColumnRenamed("id", id_col)
+    row, slot, end, size = unused_names(docs, "row", "slot", "end", "size")
+    plan = mixture.groupBy("row", "copy", "pass").agg(F.min("slot").alias("slot"), F.max("end_word").alias("end"))
+    plan = plan.join(sizes.select("row", "copy", "size"), ["row", "copy"])
+    plan = stored(plan.select("row", "slot", "end", "size"), "mixture").toDF(row, slot, end, size)
     words = F.array_remove(F.split(text_col, WHITE_SPACE), "")
-    cut = F.array_join(F.slice(words, 1, F.col("_end").cast("int")), " ")
+    cut = F.array_join(F.slice(words, 1, F.col(end).cast("int")), " ")
     return (
-        docs.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).join(plan, id_col)
-        .withColumn(text_col, F.when(F.col("_end") < F.col("size"), cut).otherwise(F.col(text_col)))
-        .repartitionByRange("_slot", id_col)
-        .sortWithinPartitions("_slot", id_col)
+        docs.withColumn(row, row_key(docs)).dropDuplicates([row]).join(plan, row)
+        .withColumn(text_col, F.when(F.col(end) < F.col(size), cut).otherwise(F.col(text_col)))
+        .repartitionByRange(slot, row)
+        .sortWithinPartitions(slot, row)
         .select(*docs.columns)
     )

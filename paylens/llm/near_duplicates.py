@@ -78,18 +78,21 @@ def least_estimate(min_percent: int) -> float:
     return min_percent / 100 - DEVIATIONS * (equal * (1 - equal) / MINIMA) ** 0.5 / (1 - chance)
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    for _, _, data, bounds in slices(batch.column(1)):
-        yield from shingle_sets(find_words(data, bounds), size)
+def _sets(batches, size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of some texts after the other, so that memory follows a
+    slice and not the batch."""
+    for batch in batches:
+        for row, end, data, bounds in slices(batch.column(1)):
+            yield batch.column(0)[row:end], shingle_sets(find_words(data, bounds), size)
 
 
 def _sign(size: int):
     band = np.arange(1, BANDS + 1, dtype=np.uint64)
 
     def run(batches):
-        for batch in batches:
+        for ids, sets in _sets(batches, size):
             counts, digests, bits, keys = [], [], [], []
-            for s in _sets(batch, size):
+            for s in sets:
                 counts.append(len(s))
                 digests.append((s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)))
                 low = minima(s)
@@ -100,7 +103,7 @@ def _sign(size: int):
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    ids,
                     pa.array(counts, pa.int64()),
                     pa.array(digests[:, 0]),
                     pa.array(digests[:, 1]),
@@ -115,9 +118,9 @@ def _sign(size: int):
 
 def _shingle_bytes(size: int):
     def run(batches):
-        for batch in batches:
-            sets = [s.tobytes() for s in _sets(batch, size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+        for ids, sets in _sets(batches, size):
+            sets = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, sets], ["node", "shingles"])
 
     return run
 

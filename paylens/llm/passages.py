@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylens.llm.columns import unused_names
 from paylens.llm.words import Words, find_words, mix, range_hashes, slices, windows
 from paylens.sources.scratch import stored
 
@@ -182,7 +183,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _cut(size: int, text_at: int, names: list[str]):
-    """Texts without the words under the windows in the last column."""
+    """Texts without the words under the windows in the last column, and as many of the
+    two counts as ``names`` has room for."""
 
     def run(batches):
         for batch in batches:
@@ -210,7 +212,7 @@ def _cut(size: int, text_at: int, names: list[str]):
             columns = batch.columns[:-1]
             columns[text_at] = column
             columns += [pa.array(np.concatenate(n_words)), pa.array(n_removed)]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns[: len(names)], names)
 
     return run
 
@@ -219,16 +221,19 @@ def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, counts=("n_words", "n_removed")
 ) -> DataFrame:
     """``docs`` without the words that an earlier document has in a window, and with
-    the numbers of words and of removed words in two more columns, named ``counts``.
+    the numbers of words and of removed words in two more columns, named ``counts``,
+    which replace columns of these names.  Without ``counts`` there are no more columns.
 
     Words are runs of characters other than space and the control characters 9 to
     13, compared as they are.  What stays keeps its line breaks and spaces.  Null
     texts stay null and have no words.  Rows that share an id count as one document,
     so that one doesn't remove the other; of a row without an id nothing is removed.
     """
+    docs = docs.drop(*counts)
     found = repeated_windows(docs, id_col, text_col, window)
-    spots = found.groupBy(F.col("id").alias("_spots_id")).agg(F.collect_list(F.struct("at", "n")).alias("_spots"))
-    joined = docs.join(stored(spots, "spots"), F.col(id_col) == F.col("_spots_id"), "left").drop("_spots_id")
+    key, places = unused_names(docs, "spots_id", "spots")
+    spots = found.groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("at", "n")).alias(places))
+    joined = docs.join(stored(spots, "spots"), F.col(id_col) == F.col(key), "left").drop(key)
     fields = [*docs.schema.fields, *(T.StructField(c, T.LongType()) for c in counts)]
     run = _cut(window, docs.columns.index(text_col), [f.name for f in fields])
     return joined.mapInArrow(run, T.StructType(fields))

@@ -2,8 +2,8 @@
 
 A rule is a pattern over the host and path of an address, such as ``com/fr/``,
 which holds for com and all its subdomains where the path begins with /fr/.  A pattern that
-begins with ``/`` may start anywhere, with ``//`` at the host.  ``*`` stands for any
-characters but ``/``, and ``^`` for the beginning or end of a word.  An index has each rule under that whole word of its pattern which
+begins with ``/`` may start anywhere in the path, with ``//`` at the host.  ``*`` stands
+for any characters but ``/``, and ``^`` for the beginning or end of a word.  An index has each rule under that whole word of its pattern which
 the fewest addresses hold, so that an address fetches the few rules that could fit,
 and only their regular expressions run.
 """
@@ -14,7 +14,7 @@ import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,7 +23,7 @@ TOKEN = re.compile(r"[a-z0-9]+")
 #: medicine or adult pages, and folders with the same.
 HOST_WORDS = (
     "ad", "ads", "adserver", "adult", "banners", "bet", "bets", "betting", "casino", "clickbait", "doubleclick", "escort",
-    "gambling", "jackpot", "lottery", "pills", "poker", "popunder", "porn", "sex", "slots", "spam", "tracker", "viagra",
+    "gambling", "jackpot", "lottery", "pills", "poker", "popunder", "porn", "slots", "spam", "tracker", "viagra",
     "warez", "xxx",
 )
 FOLDERS = ("/ads/", "/adserver/", "/banners/", "/casino/", "/cgi-bin/", "/popunder/", "/porn/", "/tracking/", "/xxx/")
@@ -44,7 +44,9 @@ class Rule:
     @property
     def regex(self) -> str:
         text = re.escape(self.pattern).replace(r"\*", "[^/]*").replace(r"\^", r"\b")
-        return text if self.pattern.startswith("/") else r"//(?:[^/]*\.)?" + text
+        if self.pattern.startswith("//"):
+            return r"\A" + text
+        return (r"(?s)\A//.*?" if self.pattern.startswith("/") else r"\A//(?:[^/]*\.)?") + text
 
     def tokens(self) -> list[str]:
         """Words that every fitting address holds as a whole."""
@@ -83,6 +85,16 @@ class RuleIndex:
         return max(fitting, key=lambda r: (r.rank, len(r.pattern), r.verdict == BLOCK, r.pattern), default=None)
 
 
+def read_rules(spark: SparkSession, path: str, verdict: str = BLOCK) -> list[Rule]:
+    """Rules from text files with a pattern a line; empty lines and those that begin with
+    ``#`` are left out."""
+    lines = spark.read.text(path).select(F.trim("value").alias("value")).where("value != '' and value not like '#%'")
+    found = [r.value for r in lines.distinct().limit(MOST_RULES + 1).collect()]
+    if len(found) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} rules in {path}")
+    return [Rule(pattern, verdict) for pattern in sorted(found)]
+
+
 def token_frequency(addresses: DataFrame, rules: list[Rule]) -> dict[str, int]:
     """How many rows of ``addresses(host, path)`` hold each word of the rules."""
     wanted = {t for rule in rules for t in rule.tokens()}

@@ -24,8 +24,8 @@ def test_fingerprints_of_edited_texts(spark):
 def test_mixture_meets_its_targets(spark):
     docs = documents(spark, odd_texts() * 12)
     mixture, sizes = mix_sources(docs)
-    taken = mixture.groupBy("id").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
-    rows = sizes.join(taken, "id", "left").fillna(0, ["taken"]).collect()
+    taken = mixture.groupBy("row", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    rows = sizes.join(taken, ["row", "copy"], "left").fillna(0, ["taken"]).collect()
     assert len(rows) == docs.count() and all(r.taken <= 2 * r.size for r in rows)
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]

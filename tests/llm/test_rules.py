@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from paylens.llm.fertility import judge_texts
-from paylens.llm.urls import ALLOW, Rule, filter_urls
+from paylens.llm.urls import ALLOW, DEFAULT_BLOCKS, Rule, filter_urls, read_rules
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -76,6 +76,9 @@ def test_addresses(spark):
         "http://best-casino.net/a": ("best-casino.net", "/a", None, "block"),
         "http://casinova.net/ads/x.gif": ("casinova.net", "/ads/x.gif", None, "block"),
         "http://casinova.net/leads/": ("casinova.net", "/leads/", None, "allow"),
+        "https://web.archive.net/web/https://example.org/es/1": ("web.archive.net", "/web/https://example.org/es/1", None, "allow"),
+        "https://news.net/http://best-casino.net/a": ("news.net", "/http://best-casino.net/a", None, "allow"),
+        "http://sex-education.ac.uk/": ("sex-education.ac.uk", "/", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -83,3 +86,27 @@ def test_addresses(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(cases)], "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules).collect()}
     assert found == dict(enumerate(cases.values()))
+
+
+def test_index_decides_like_all_rules(spark):
+    """Addresses made up of rule words, judged by trying every rule."""
+    draw = random.Random(2)
+    words = ["ads", "casino", "news", "com", "org", "free-bets", "x", "Porn", "tracking"]
+    url = lambda: f"http://{'.'.join(draw.choices(words, k=draw.randint(1, 4)))}/{'/'.join(draw.choices(words, k=draw.randint(0, 4)))}"
+    urls = [url() for _ in range(400)]
+    site = [Rule("com/ads/", ALLOW), Rule("org/"), Rule("news.com/", ALLOW), Rule("com/x")]
+    ranked = [Rule(r.pattern, r.verdict, 1) for r in site] + [Rule(p) for p in DEFAULT_BLOCKS]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = set()
+    for r in filter_urls(pages, site).collect():
+        fitting = [x for x in ranked if re.match(x.regex, f"//{r.host}{r.path}")]
+        best = max(fitting, key=lambda x: (x.rank, len(x.pattern), x.verdict == "block"), default=None)
+        assert r.verdict == (best.verdict if best else ALLOW) and r.rule == (best.pattern if best and best.rank else None)
+        verdicts.add((r.verdict, r.rule))
+    assert len(verdicts) > 4
+    assert filter_urls(pages.where("false"), site).count() == 0
+
+
+def test_rules_from_a_file(spark, tmp_path):
+    (tmp_path / "rules.txt").write_text("# sites\nexample.com/\n\n  example.com/\n/old/\n")
+    assert read_rules(spark, str(tmp_path / "rules.txt")) == [Rule("/old/"), Rule("example.com/")]
