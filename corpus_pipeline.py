@@ -2,7 +2,12 @@
 
 Each stage is a function of (spark, docs, folder) and returns a DataFrame.  The
 result of a stage is written before the next one reads it.  All but the last return
-the columns of the documents.
+the columns of the documents, whatever they are called.
+
+Rows without a text or without a letter go in the first stage, as they have no
+language.  Rows that share an id, or have none, stay apart: only near copies with
+different ids are dropped, and each row takes part in the mixture.  An empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    return remove_repeated_passages(docs, counts=("_words", "_removed")).drop("_words", "_removed")
+    return remove_repeated_passages(docs, counts=())
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
