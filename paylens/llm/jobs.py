@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.byte_pairs import count_tokens
+from paylens.llm.centroids import cluster_vectors
 from paylens.llm.fertility import judge_texts
 from paylens.llm.fingerprints import edit_resistance
 from paylens.llm.html_blocks import extract_main_text, train_labeller
@@ -23,6 +25,8 @@ SITE_RULES = (
 )
 #: A document is taken as good from this score on.
 GOOD_QUALITY = 0.3
+#: Tokens that fit into a training sequence.
+SEQUENCE_TOKENS = 512
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +101,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tokeniser_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, tokeniser measures and verdict of every document."""
     return judge_texts(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding vector, with a digest of its centroid."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document in the byte-level vocabulary, and whether they pass a
+    training sequence."""
+    counted = count_tokens(_table(spark, folder, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)

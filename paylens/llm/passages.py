@@ -87,34 +87,42 @@ def _sketch(size: int):
     return run
 
 
-def _merge(batches) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each block, whose rows follow each other."""
+def _block_counts(batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block, whose rows follow each other, with its cells' counts up to two."""
     block, counts = None, np.zeros(BLOCK_CELLS, np.uint8)
-
-    def merged():
-        base = np.uint64((block or 0) * BLOCK_CELLS)
-        return _block_rows(*(np.flatnonzero(counts > n).astype(np.uint64) + base for n in (0, 1)))
-
     for batch in batches:
         for at, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
             if at != block:
-                yield from merged()
+                if block is not None:
+                    yield block, counts
                 block, counts = at, np.zeros(BLOCK_CELLS, np.uint8)
             cells = np.frombuffer(cells.as_buffer(), np.uint32)
             counts[cells] = np.minimum(counts[cells] + 1, 2)
-    yield from merged()
+    if block is not None:
+        yield block, counts
+
+
+def _merge(batches) -> Iterator[pa.RecordBatch]:
+    for block, counts in _block_counts(batches):
+        base = np.uint64(block * BLOCK_CELLS)
+        yield from _block_rows(*(np.flatnonzero(counts > n).astype(np.uint64) + base for n in (0, 1)))
+
+
+def _merge_to_bits(batches) -> Iterator[pa.RecordBatch]:
+    for block, counts in _block_counts(batches):
+        bits = np.packbits(counts > 1).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([bits], pa.binary())], ["block", "bits"])
 
 
 def repeated_runs(texts: DataFrame, size: int) -> np.ndarray:
     """One bit for each cell of the merged sketch: whether its count reaches two."""
     rows = texts.select("text").mapInArrow(_sketch(size), "block long, again long, cells binary")
-    for keys in (["block", F.pmod(F.spark_partition_id(), F.lit(MERGERS))], ["block"]):
-        rows = rows.withColumn("_part", keys[-1] if len(keys) > 1 else F.lit(0))
-        rows = rows.repartition("block", "_part").sortWithinPartitions("block", "_part").select("block", "cells")
-        rows = rows.mapInArrow(_merge, "block long, again long, cells binary")
+    rows = rows.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(MERGERS)))
+    rows = rows.repartition("block", "part").sortWithinPartitions("block", "part").select("block", "cells")
+    rows = rows.mapInArrow(_merge, "block long, again long, cells binary")
+    rows = rows.repartition("block").sortWithinPartitions("block").select("block", "cells")
     bits = np.zeros((ROWS * BLOCKS, BLOCK_CELLS // 8), np.uint8)
-    pack = F.udf(lambda c: np.packbits(np.bincount(np.frombuffer(c, np.uint32), minlength=BLOCK_CELLS).astype(bool)).tobytes(), "binary")
-    for row in rows.where("again = 1").select("block", pack("cells").alias("bits")).toLocalIterator():
+    for row in rows.mapInArrow(_merge_to_bits, "block long, bits binary").toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
 

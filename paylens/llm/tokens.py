@@ -36,10 +36,10 @@ SPACE = "▁"
 LITERAL = "\ud800"
 #: Words remembered since the last change of generation; the generation before it is
 #: kept as well, so that frequent words are never split anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Tables are encoded in parts of about so many bytes, whatever the batches hold.
 PART_BYTES = 4 << 20
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PAIRS = 500_000
 NEVER = float("-inf")
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]*")
 
