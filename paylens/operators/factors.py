@@ -239,6 +239,25 @@ def revenue_factors_full_lifetime(payments: DataFrame, users: DataFrame) -> Data
     return factor_rows(current_payments(payments), "total").select(*FULL_LIFETIME_COLUMNS)
 
 
+def factor_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The user-months that differ between two factor tables.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; both sides' figures stand
+    beside each other, NULL on a side without the row.  Applying the rows to
+    ``before`` gives ``after``.
+    """
+    key, figures = ["user_id", "payment_month"], ["revenue", "revenue_changes", "revenue_change_factors"]
+    side = lambda df, name: df.select(*key, F.struct(*figures).alias(name))
+    joined = side(before, "before").join(side(after, "after"), key, "full_outer")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    names = {"revenue": "revenue", "revenue_changes": "revenue_changes", "revenue_change_factors": "factor"}
+    return joined.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *key,
+        change.alias("change"),
+        *[F.col(f"{name}.{c}").alias(f"{out}_{name}") for c, out in names.items() for name in ("before", "after")],
+    )
+
+
 def churn_padding(current: DataFrame) -> DataFrame:
     """Monthly revenue series with the churn padding row marked."""
     monthly = materialize(factor_monthly_revenue(current))

@@ -68,6 +68,17 @@ def current_payments(payments: DataFrame) -> DataFrame:
     return latest_versions(payments).filter(is_valid())
 
 
+def current_with_first_amount(payments: DataFrame) -> DataFrame:
+    """Current payments with ``first_amount``, the amount of the earliest version,
+    valid or not.
+
+    One window, ordered by arrival, finds both ends of a payment's versions.
+    """
+    versions = payments.withColumn("first_amount", F.first("revenue_amount_usd").over(_oldest_first()))
+    versions = versions.withColumn("_next", F.lead("loaded_at").over(_oldest_first()))
+    return versions.filter(F.col("_next").isNull() & is_valid()).drop("_next")
+
+
 def payment_quarantine(payments: DataFrame) -> DataFrame:
     """Latest versions that fail validation, with the first failed check.
 

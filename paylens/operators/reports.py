@@ -137,6 +137,21 @@ def ledger_bridge(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.groupBy("payment_month").agg(*sums, net)
 
 
+def export_totals(factor_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+    """Rows, users and revenue per month of the factor table and of the ledger, to
+    check an export against the monthly figures."""
+
+    def totals(rows: DataFrame, name: str, revenue: Column) -> DataFrame:
+        return rows.groupBy(F.lit(name).alias("table_name"), "payment_month").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("user_id").alias("users"),
+            F.coalesce(F.sum(revenue), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        )
+
+    booked = F.when(F.col("revenue_type") == lm.REVENUE, F.col("revenue_amount"))
+    return totals(factor_rows, "revenue_factors", F.col("revenue")).union(totals(ledger_rows, "revenue_ledger", booked))
+
+
 def user_movements(ledger_rows: DataFrame) -> DataFrame:
     """Users gained, lost, regained and paying per month of the ledger.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions import game_key, month_start, strip_ws
+from paylens.functions import game_key, month_start, strip_ws, utc_date
 from paylens.schemas import MONEY_SUM, USER_ATTRIBUTES
 
 USER_COLUMNS = ["user_id", *USER_ATTRIBUTES]
@@ -66,6 +66,44 @@ def paid_users_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def payment_profiles_as_of(current: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each current payment with the user's attributes as they stood at the end, UTC,
+    of its payment date; NULL where the user had none or was deleted.
+
+    A profile only matters by day.  So changes are first reduced to the last of each
+    user and day, and payments to the days on which a user pays; both stand in one
+    row of days per user, along which the latest profile is carried forward.  Payments
+    then find their profile by user and day, which spreads a user with very many
+    payments over as many tasks as there are days.
+    """
+    profile = F.struct(*[F.when(~F.col("deleted"), F.col(c)).alias(c) for c in USER_ATTRIBUTES])
+    changes = updates.withColumn("day", utc_date("updated_at"))
+    last = Window.partitionBy("user_id", "day").orderBy(F.col("updated_at").desc(), *_change_order())
+    changes = changes.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
+    no_day, no_profile = F.lit(None).cast("date"), F.lit(None)
+    snapshot = users.withColumn("deleted", F.lit(False)).select("user_id", no_day.alias("day"), profile.alias("profile"))
+    changes = changes.select("user_id", "day", profile.alias("profile"))
+    paid = current.select("user_id", F.col("payment_date").alias("day")).distinct()
+    days = (
+        snapshot.union(changes)
+        .withColumn("is_paid", F.lit(False))
+        .union(paid.select("user_id", "day", no_profile.cast(snapshot.schema["profile"].dataType), F.lit(True)))
+    )
+    # On the same day, changes come before payments.
+    so_far = Window.partitionBy("user_id").orderBy(F.col("day").asc_nulls_first(), "is_paid")
+    carried = F.last("profile", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    known = days.withColumn("profile", carried).filter("is_paid")
+    known = known.select("user_id", F.col("day").alias("payment_date"), "profile")
+    return current.join(known, ["user_id", "payment_date"]).select(
+        "payment_id",
+        "user_id",
+        "payment_date",
+        "revenue_amount_usd",
+        F.col("profile.game_name").alias("registered_game"),
+        *[f"profile.{c}" for c in USER_ATTRIBUTES[1:]],
+    )
+
+
 def clean_paid_users(users: DataFrame, min_age: int = 1, max_age: int = 119) -> DataFrame:
     """Standardise language codes, game names and impossible ages.
 

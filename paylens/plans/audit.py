@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import audit, feed, users
+from paylens.operators.column_types import column_types
 from paylens.sources import load_tables
 from paylens.sources.extract_csv import read_extract_csv, write_extract_csv
+from paylens.sources.headed_csv import read_headed_csv
 from paylens.sources.scratch import new_scratch_path
 from paylens.sources.tables import PAYMENTS_TABLE, USER_UPDATES_TABLE, USERS_TABLE
 
@@ -69,6 +71,14 @@ def extract_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_extract_csv(spark, path)
 
 
+def csv_extract_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the extract as headed CSV, read it back without declared types, and give
+    the type and the missing values found in each column."""
+    path = new_scratch_path(spark, "exploration-extract-csv")
+    write_extract_csv(exploration_extract(spark, folder), path)
+    return column_types(read_headed_csv(spark, path))
+
+
 def payment_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Payment date and arrival ranges, raw and current."""
     p = load_tables(spark, folder).payments
@@ -140,6 +150,12 @@ def clean_paid_users(spark: SparkSession, folder: str) -> DataFrame:
     return users.clean_paid_users(load_tables(spark, folder).users)
 
 
+def payment_profiles_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payments with the user's attributes as of the payment date."""
+    t = load_tables(spark, folder)
+    return users.payment_profiles_as_of(feed.current_payments(t.payments), t.users, t.user_updates)
+
+
 def user_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime figures and current attributes per payer."""
     t = load_tables(spark, folder)

@@ -5,11 +5,13 @@ the input tables ``game_payments``, ``paid_users`` and
 ``paid_user_updates`` as views) what the job of the same name returns.
 The statements are deliberately written differently from the Spark jobs,
 with unions and joins instead of generators, so that agreement is
-evidence rather than repetition.
+evidence rather than repetition.  ``{{job}}`` inside a statement stands for the
+statement of that job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -24,4 +26,5 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The reference statement of job ``name``."""
-    return _folder().joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _folder().joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m[1]), text)

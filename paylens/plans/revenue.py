@@ -10,11 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import factors, feed, ledger, monthly
+from paylens.functions import utc_midnight
+from paylens.operators import factors, feed, ledger, monthly, reports
 from paylens.schemas import PAYMENT_COLUMNS
 from paylens.sources import load_tables
-from paylens.sources.published import replace_table
-from paylens.sources.scratch import scratch_root
+from paylens.sources.published import replace_csv_tables, replace_table
+from paylens.sources.scratch import materialize, scratch_root
 
 # The user whose ledger ``user_ledger`` shows when no id is given: the reseller
 # account, which holds about a tenth of all payments.
@@ -113,6 +114,36 @@ def delta_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.delta_ledger(t.payments, t.users)
 
 
+def refund_adjusted_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The MRR ledger on revenue net of refunds and corrections."""
+    t = load_tables(spark, folder)
+    return ledger.refund_adjusted_ledger(t.payments, t.users)
+
+
+def factor_change_feed(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
+    """Factor rows that the payments loaded from ``since`` on add, change or remove.
+
+    ``since`` is an instant, by default the start, UTC, of the latest paid month.
+    """
+    payments = load_tables(spark, folder).payments
+    after = materialize(factors.factor_monthly_revenue(feed.current_payments(payments)))
+    start = F.lit(since).cast("timestamp") if since else utc_midnight(monthly.horizon_month(after))
+    before = factors.factor_rows(feed.current_payments(payments.filter(F.col("loaded_at") < start)))
+    return factors.factor_changes(before, factors.factor_rows_from_monthly(after))
+
+
+def dashboard_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Export the factor table and the ledger as CSV under ``root``, in place of the
+    last export, and return monthly totals of what the files hold."""
+    t = load_tables(spark, folder)
+    tables = {
+        "revenue_factors": factors.revenue_factors(t.payments, t.users),
+        "revenue_ledger": ledger.revenue_ledger(t.payments, t.users),
+    }
+    written = replace_csv_tables(spark, _root(spark, root, "dashboard_export"), tables)
+    return reports.export_totals(written["revenue_factors"], written["revenue_ledger"])
+
+
 def user_ledger(spark: SparkSession, folder: str, user_id: str = DEFAULT_LEDGER_USER) -> DataFrame:
     """The revenue ledger of one user."""
     t = load_tables(spark, folder)

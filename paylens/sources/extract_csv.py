@@ -1,45 +1,17 @@
 """Headed CSV export of the exploration extract and its read-back.
 
-The extract is exported the way BI and notebook tools expect it: a folder
-of CSV part files, each starting with a header row in which the users'
-game column is also called ``game_name``.  Spark's CSV writer rejects
-repeated column names, so rows are rendered to CSV text by ``to_csv``
-(inside the JVM) and each part file gets the header prepended by a small
-per-partition step.  Reading back resolves the repeated header by
-position: the second ``game_name`` becomes ``game_name_1``.
-
-Text is written exactly: surrounding spaces are kept, NULL is an empty
-field and an empty string is ``""``; timestamps keep microseconds and
-their UTC offset.  A text value made of a single NUL character would read
-back as an empty string.
+In the header the users' game column is also called ``game_name``, the way BI and
+notebook tools expect it.  Reading back resolves the repeated header by position:
+the second ``game_name`` becomes ``game_name_1``.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.schemas import EXTRACT_SCHEMA
-
-CSV_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "escape": '"',
-}
-
-
-# Spark's reader turns a quoted empty field into the NULL token when the
-# two coincide; quoted empty fields are read as this mark (a NUL character,
-# which does not occur in the extract's text) and turned back into "".
-_EMPTY_MARK = "\u0000"
+from paylens.sources.headed_csv import read_headed_csv, write_headed_csv
 
 
 def export_header(columns: list[str]) -> list[str]:
@@ -47,72 +19,12 @@ def export_header(columns: list[str]) -> list[str]:
     return ["game_name" if c == "game_name_1" else c for c in columns]
 
 
-def _header_line(names: list[str]) -> str:
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="").writerow(names)
-    return buf.getvalue()
-
-
 def write_extract_csv(extract: DataFrame, path: str) -> None:
-    """Write the extract as a folder of headed CSV part files at ``path``.
-
-    Fails if ``path`` exists, so an earlier export is never overwritten.
-    """
-    line = F.to_csv(F.struct(*[F.col(c) for c in extract.columns]), CSV_OPTIONS)
-    header = _header_line(export_header(extract.columns))
-
-    def with_header(batches):
-        first = True
-        for pdf in batches:
-            if first:
-                pdf = pd.concat([pd.DataFrame({"value": [header]}), pdf], ignore_index=True)
-                first = False
-            yield pdf
-
-    lines = extract.select(line.alias("value")).mapInPandas(with_header, "value string")
-    lines.write.mode("errorifexists").text(path)
-
-
-def resolve_header(names: list[str]) -> list[str]:
-    """Make repeated header names unique: the k-th repeat gets ``_k``."""
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        k = seen.get(n, 0)
-        out.append(n if k == 0 else f"{n}_{k}")
-        seen[n] = k + 1
-    return out
+    """Write the extract as a folder of headed CSV part files at ``path``, which
+    must not exist."""
+    write_headed_csv(extract, path, export_header(extract.columns))
 
 
 def read_extract_csv(spark: SparkSession, path: str, types: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
-    """Read an exported extract back with its declared column types.
-
-    The header is read once (one line), repeated names are resolved by
-    position, and the files are then parsed with an explicit schema in
-    ``FAILFAST`` mode, so a malformed value stops the read instead of
-    silently becoming NULL.
-    """
-    first = spark.read.text(path).filter(F.col("value") != "").first()
-    if first is None:
-        names = [f.name for f in types.fields]
-    else:
-        names = resolve_header(next(csv.reader([first["value"]])))
-    by_name = {f.name: f.dataType for f in types.fields}
-    schema = T.StructType([T.StructField(n, by_name.get(n, T.StringType()), True) for n in names])
-    df = (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
-    return df.select(
-        *[
-            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
-            for c in df.columns
-        ]
-    )
+    """Read an exported extract back with its declared column types."""
+    return read_headed_csv(spark, path, types)

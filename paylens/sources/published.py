@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paylens.sources.headed_csv import read_headed_csv, write_headed_csv
+
 POINTER = "_PUBLISHED"
 
 
@@ -50,6 +52,17 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"run={run}", table))
 
 
+def replace_csv_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write ``tables`` as headed CSV files, which replace those of the last export
+    under ``root`` together, and return them read back from the files."""
+    run_id = uuid.uuid4().hex
+    paths = {name: os.path.join(root, f"run={run_id}", name) for name in tables}
+    for name, df in tables.items():
+        write_headed_csv(df, paths[name])
+    publish(spark, root, run_id)
+    return {name: read_headed_csv(spark, paths[name], df.schema) for name, df in tables.items()}
+
+
 def replace_table(df: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as the new content of the table ``name`` under ``root`` and
     return it read back.  The same rows written again give the same table."""

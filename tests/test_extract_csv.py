@@ -7,7 +7,8 @@ from collections import Counter
 from decimal import Decimal
 
 from paylens.schemas import EXTRACT_SCHEMA
-from paylens.sources.extract_csv import read_extract_csv, resolve_header, write_extract_csv
+from paylens.sources.extract_csv import read_extract_csv, write_extract_csv
+from paylens.sources.headed_csv import resolve_header
 
 UTC = dt.timezone.utc
 # Made-up extract rows with awkward text.
