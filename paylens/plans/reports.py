@@ -3,10 +3,25 @@ session and the folder holding the input tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import approx, behaviour, cohorts, factors, feed, ledger, reports
+from paylens.operators import (
+    active_payers,
+    approx,
+    baskets,
+    behaviour,
+    cohorts,
+    factors,
+    feed,
+    ledger,
+    level_shifts,
+    reports,
+)
 from paylens.sources import load_tables
+from paylens.sources.published import replace_table
+from paylens.sources.scratch import scratch_root
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +151,29 @@ def payment_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.payment_sessions(_current(spark, folder))
 
 
+def open_spending_episodes(spark: SparkSession, folder: str, gap_days: int = 30) -> DataFrame:
+    """Spending episodes under way, started and ended per day."""
+    return behaviour.open_spending_episodes(behaviour.payment_sessions(_current(spark, folder), gap_days))
+
+
+def games_paid_together(spark: SparkSession, folder: str, min_share: float = 0.0001) -> DataFrame:
+    """Sets of games that the same users pay in, with their lift."""
+    return baskets.games_paid_together(_current(spark, folder), min_share)
+
+
+def revenue_level_shifts(spark: SparkSession, folder: str, min_months: int = 3) -> DataFrame:
+    """Months in which a game's revenue moved to a lasting new level."""
+    return level_shifts.revenue_level_shifts(_current(spark, folder), min_months)
+
+
+def rolling_active_payers(spark: SparkSession, folder: str, days: int = 30, root: str | None = None) -> DataFrame:
+    """Store payer sketches per day and game under ``root``, by default in the session's
+    shared folder, and estimate the payers of the trailing ``days`` from them."""
+    root = root or os.path.join(scratch_root(spark), "tables", "payer_sketches")
+    sketches = replace_table(active_payers.payer_sketches(_current(spark, folder)), root, "payer_sketches")
+    return active_payers.rolling_active_payers(sketches, days)
+
+
 def game_switchers(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose games change between consecutive paid months."""
     return behaviour.game_switchers(_current(spark, folder))
