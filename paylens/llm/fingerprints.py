@@ -9,6 +9,9 @@ bits of each bin.
 
 from __future__ import annotations
 
+import json
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,29 +93,48 @@ def likeness(a: str, b: str) -> Column:
     return F.when((F.size(a) == 0) | (F.size(b) == 0), (F.size(a) == F.size(b)).cast("double")).otherwise(near)
 
 
-def with_next(df: DataFrame, id_col: str, columns: dict[str, str], rows_per_block: int = 1024) -> DataFrame:
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values, default=str)), kind)
+
+
+def place(x: Column, cuts: list, kind: str) -> Column:
+    """How many of the sorted ``cuts`` are at most ``x``, by looking first for its row
+    in a square of cuts."""
+    if not cuts:
+        return F.lit(0)
+    upto = lambda some: F.size(F.filter(some, lambda c: c <= x))
+    width = isqrt(len(cuts)) + 1
+    rows = [cuts[at : at + width] for at in range(0, len(cuts), width)]
+    row = upto(_constant([r[0] for r in rows[1:]], f"array<{kind}>"))
+    return row * width + upto(F.get(_constant(rows, f"array<array<{kind}>>"), row))
+
+
+def with_next(
+    df: DataFrame, id_col: str, columns: dict[str, str], rows_per_block: int = 1024, most_blocks: int = 1 << 16
+) -> DataFrame:
     """Add columns of the row that follows in the order of ``id_col``; the first
     row follows the last.  ``columns`` maps columns to the names they get.
 
     Rows are sorted in blocks of consecutive ids.  Each block also gets a copy of
-    the first row of the next, so that no order over the whole table is needed.
-    Rows without an id come first, and rows that share an id stand in the order of
-    their other columns.
+    the first row of the next, so that no order over the whole table is needed.  There
+    are at most ``most_blocks``, so larger tables have larger blocks and no larger plan.
+    Ids are numbers.  Rows without an id come first, and rows that share an id stand in
+    the order of their other columns.
     """
-    ids = df.select(F.col(id_col).alias("id"))
-    blocks = max(1, ids.count() // rows_per_block)
+    ids, kind = df.select(F.col(id_col).alias("id")), df.schema[id_col].dataType.simpleString()
+    blocks = min(max(1, ids.count() // rows_per_block), most_blocks)
     cuts = ids.select(F.percentile_approx("id", [i / blocks for i in range(1, blocks)] or [0.5], 10 * blocks + 100)).first()[0]
-    place = lambda x, cuts: F.array_size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= x))
-    firsts = ids.where("id is not null").groupBy(place(F.col("id"), sorted(set(cuts or [])))).agg(F.min("id")).collect()
+    found = place(F.col("id"), sorted(set(cuts or [])), kind)
+    firsts = ids.where("id is not null").groupBy(found).agg(F.min("id")).collect()
     firsts = sorted(r[1] for r in firsts)[1:]
     has_null = not ids.where("id is null").isEmpty()
     lowest = ids.agg(F.min("id")).first()[0]
 
     x = F.col(id_col)
-    block = F.coalesce(place(x, firsts), F.lit(0)) if firsts else F.lit(0)
+    block = place(x, firsts, kind)
     copies = [F.array(F.struct(block.alias("block"), F.lit(0).alias("copy")))]
     if firsts:
-        begins = F.coalesce(x.isin(firsts), F.lit(False))
+        begins = F.get(_constant(firsts, f"array<{kind}>"), block - 1) == x
         copies.append(F.when(begins, F.array(F.struct((block - 1).alias("block"), F.lit(1).alias("copy")))))
     first_of_all = x.isNull() if has_null else x == F.lit(lowest)
     copies.append(F.when(first_of_all, F.array(F.struct(F.lit(len(firsts)).alias("block"), F.lit(1).alias("copy")))))

@@ -270,8 +270,8 @@ def relaid(page: list[Block], labels: np.ndarray, draw: np.random.Generator) ->
 
 def train_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
     """A network trained on about ``LEARNING_PAGES`` pages, drawn by a hash of their
-    content, each as it is and in two other layouts.  Of a page, the first
-    ``MOST_LEARNING_BLOCKS`` blocks serve for training.  Pages without marks teach with
+    content, each as it is and in two other layouts.  Of a longer page, a stretch of
+    ``MOST_LEARNING_BLOCKS`` blocks from anywhere serves for training.  Pages without marks teach with
     their longer half of blocks as the article, in other layouts only."""
     rows = pages.select(F.col(html_col).alias("html")).where("html is not null")
     share = LEARNING_PAGES / max(rows.count(), LEARNING_PAGES)
@@ -280,7 +280,7 @@ def train_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
     def run(batches):
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                found = blocks(page)[:MOST_LEARNING_BLOCKS]
+                found = blocks(page)
                 if not found:
                     continue
                 draw = np.random.default_rng(zlib.crc32(page.encode("utf-8", "replace")))
@@ -291,8 +291,9 @@ def train_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
                     labels = np.array([len(b.text) for b in found]) >= np.median([len(b.text) for b in found])
                 lessons += [relaid(found, labels, draw) for _ in range(2)]
                 for some, own in lessons:
-                    x = vectors(some[:MOST_LEARNING_BLOCKS]).astype(np.float16)
-                    own = np.array(own[:MOST_LEARNING_BLOCKS], np.uint8)
+                    at = draw.integers(0, max(0, len(some) - MOST_LEARNING_BLOCKS), endpoint=True)
+                    x = vectors(some[at : at + MOST_LEARNING_BLOCKS]).astype(np.float16)
+                    own = np.array(own[at : at + MOST_LEARNING_BLOCKS], np.uint8)
                     yield pa.RecordBatch.from_arrays([pa.array([v.tobytes()]) for v in (x, own)], ["inputs", "labels"])
 
     lessons = sorted((bytes(r[0]), bytes(r[1])) for r in drawn.mapInArrow(run, "inputs binary, labels binary").collect())

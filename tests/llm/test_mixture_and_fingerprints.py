@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from paylens.llm.fingerprints import edit_resistance
+from paylens.llm.fingerprints import edit_resistance, with_next
 from paylens.llm.mixing import document_sizes, mix_sources, mixed_documents
 from tests.llm.rows import documents, odd_texts
 
@@ -36,3 +36,15 @@ def test_mixture_meets_its_targets(spark):
     words = document_sizes(mixed, "doc_id", "text", "source").agg(F.sum("size")).first()[0]
     assert abs(words - sum(r.taken for r in rows)) <= 1
     assert mixed_documents(docs.where("false")).count() == 0
+
+
+def test_next_rows_over_many_blocks(spark):
+    ids = [i * i - 500 for i in range(300)]
+    rows = spark.createDataFrame([(i, f"t{i}") for i in reversed(ids)], "id long, text string").repartition(4)
+    plans = []
+    for most in (1, 7, 75):
+        found = with_next(rows, "id", {"text": "next"}, rows_per_block=4, most_blocks=most)
+        assert {r.id: r.next for r in found.collect()} == {i: f"t{after}" for i, after in zip(ids, ids[1:] + ids[:1])}
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction"))
+    assert plans[1] == plans[2]
+    assert with_next(rows.where("false"), "id", {"text": "next"}).count() == 0
