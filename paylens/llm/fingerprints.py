@@ -124,7 +124,7 @@ def with_next(
     ids, kind = df.select(F.col(id_col).alias("id")), df.schema[id_col].dataType.simpleString()
     blocks = min(max(1, ids.count() // rows_per_block), most_blocks)
     cuts = ids.select(F.percentile_approx("id", [i / blocks for i in range(1, blocks)] or [0.5], 10 * blocks + 100)).first()[0]
-    found = place(F.col("id"), sorted(set(cuts or [])), kind)
+    found = place(F.col("id"), sorted(set(cuts or [])), kind).alias("block")
     firsts = ids.where("id is not null").groupBy(found).agg(F.min("id")).collect()
     firsts = sorted(r[1] for r in firsts)[1:]
     has_null = not ids.where("id is null").isEmpty()
