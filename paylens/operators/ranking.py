@@ -35,8 +35,9 @@ def running_totals_by_value(
     measures: list[str],
     descending: bool = False,
     ranges: int = DEFAULT_RANGES,
-) -> DataFrame:
-    """Add inclusive running sums of ``measures`` in ``value_col`` order.
+) -> tuple[DataFrame, dict]:
+    """Add inclusive running sums of ``measures`` in ``value_col`` order, and
+    return them with the sum of each measure over all rows.
 
     ``values`` must hold one row per distinct value of ``value_col``.  For
     each measure ``m`` the output has ``cum_m``: the sum of ``m`` over all
@@ -68,4 +69,4 @@ def running_totals_by_value(
     for m in measures:
         offset = F.element_at(F.array(*[F.lit(o) for o in offsets[m]]), F.col("_range") + 1)
         out = out.withColumn(f"cum_{m}", F.sum(m).over(w) + offset.cast(values.schema[m].dataType))
-    return out.drop("_range")
+    return out.drop("_range"), running

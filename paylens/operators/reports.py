@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions import game_key
+from paylens.functions.generators import conditional_rows, explode_rows
 from paylens.operators import factors as fm
 from paylens.operators import ledger as lm
 from paylens.operators.monthly import monthly_user_game_revenue, with_month
@@ -243,15 +244,17 @@ def model_reconciliation(current: DataFrame) -> DataFrame:
         .groupBy("payment_month")
         .agg(F.sum("revenue_changes").cast(MONEY_SUM).alias("net_factors"))
     )
-    neighbours = lm.paid_month_neighbours(games)
-
-    def ledger_net(amounts, name):
-        rows = lm.ledger_movements(neighbours, amounts)
-        return (
-            rows.filter(F.col("revenue_type") != lm.REVENUE)
-            .groupBy("payment_month")
-            .agg(F.sum("revenue_amount").cast(MONEY_SUM).alias(name))
+    # Both ledgers book the same movements, so one pass gives both amounts.
+    both = zip(lm.movement_rules("whole")[1:], lm.movement_rules("delta")[1:])
+    rules = [(when, {**row, "delta_amount": other["revenue_amount"]}) for (when, row), (_, other) in both]
+    ledger_net = (
+        explode_rows(lm.paid_month_neighbours(games), [], conditional_rows(rules))
+        .groupBy("payment_month")
+        .agg(
+            F.sum("revenue_amount").cast(MONEY_SUM).alias("net_ledger"),
+            F.sum("delta_amount").cast(MONEY_SUM).alias("net_delta"),
         )
+    )
 
     bounds = kpis.agg(F.min("payment_month").alias("lo"), F.max("payment_month").alias("hi"))
     spine = bounds.select(month_spine(F.col("lo"), F.add_months("hi", 1)).alias("payment_month"))
@@ -260,8 +263,7 @@ def model_reconciliation(current: DataFrame) -> DataFrame:
         spine.join(kpis, "payment_month", "left")
         .join(prev, "payment_month", "left")
         .join(factor_net, "payment_month", "left")
-        .join(ledger_net("whole", "net_ledger"), "payment_month", "left")
-        .join(ledger_net("delta", "net_delta"), "payment_month", "left")
+        .join(ledger_net, "payment_month", "left")
     )
     true_change = (F.coalesce("revenue", F.lit(0)) - F.coalesce("prev_rev", F.lit(0))).cast(MONEY_SUM)
     return out.select(
