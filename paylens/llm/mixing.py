@@ -25,7 +25,8 @@ SHARE = 1.5
 #: How often one document may appear.
 MOST_REPEATS = 2
 BLOCK_WORDS = 1024
-ROWS_PER_CHUNK = 4096
+#: Documents of a source are put in order in chunks of about so many words.
+CHUNK_WORDS = 1 << 20
 SLOTS_PER_CHUNK = 16384
 CELLS = 4096
 #: 2**32 times the golden ratio's fraction.
@@ -137,7 +138,7 @@ def mix_sources(
     targets = stored(source_targets(sizes), "source-targets")
     sized = stored(sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"]), "sized")
 
-    chunks = max(1, sizes.count() // ROWS_PER_CHUNK)
+    chunks = F.ceil(F.col("source_size") / CHUNK_WORDS)
     draw = F.xxhash64("row", "copy", F.lit(seed))
     taken = sized.where("size > 0 and quota > 0").withColumn("draw", draw)
     taken = taken.withColumn("chunk", F.floor(F.shiftrightunsigned("draw", 11) / F.lit(2.0**53) * chunks))
