@@ -27,7 +27,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -228,7 +227,3 @@ def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "text", mo
         return pa.array([encoder(model.value).decode(ids or ()) for ids in column.to_pylist()], pa.string())
 
     return _with_column(docs, run, ids_col, text_col, T.StringType())
-
-
-def with_token_count(encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
-    return encoded.withColumn("n_tokens", F.size(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
