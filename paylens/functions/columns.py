@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import MONEY_SUM
 
-# White-space characters removed from both ends of names and codes: ASCII
-# space, tab, line feed, vertical tab, form feed, carriage return, and the
-# Unicode no-break, ideographic and narrow no-break spaces.
-WHITE_SPACE = " \t\n\u000b\u000c\r 　 "
+# White-space characters removed from both ends of names and codes: all that Unicode
+# counts as white space, from the control characters to the ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -24,7 +24,7 @@ from paylens.operators import factors, feed, ledger, reports, users
 from paylens.schemas import PAYMENTS_SCHEMA, USER_UPDATES_SCHEMA, USERS_SCHEMA
 from paylens.sources import load_tables
 from paylens.sources.published import publish, published_run, read_published
-from paylens.sources.scratch import new_scratch_path
+from paylens.sources.scratch import scratch_root
 
 # Tables written by a run, in dependency order.
 TABLES = [
@@ -109,7 +109,7 @@ def refresh_revenue_tables(spark: SparkSession, folder: str, root: str, run_id:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def nightly_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh every revenue table into a new folder under the session's
-    checkpoint folder and report the row counts."""
-    return refresh_revenue_tables(spark, folder, new_scratch_path(spark, "nightly-refresh"))
+def nightly_revenue_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh every revenue table under ``root``, by default in the session's shared
+    folder, in place of the last run, and report the row counts."""
+    return refresh_revenue_tables(spark, folder, root or os.path.join(scratch_root(spark), "tables", "nightly"))

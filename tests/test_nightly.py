@@ -7,6 +7,7 @@ import pytest
 
 from paylens.plans import nightly
 from paylens.plans import revenue
+from paylens.sources.scratch import scratch_root
 from tests.conftest import data_dir
 
 
@@ -21,6 +22,16 @@ def test_refresh_counts_and_rerun(spark):
     assert second == first and nightly.published_run(spark, root) != run
 
 
+def test_default_refresh_replaces_the_last_one(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    root = os.path.join(scratch_root(spark), "tables", "nightly")
+    runs = []
+    for _ in range(2):
+        nightly.nightly_revenue_refresh(spark, folder)
+        runs.append(nightly.published_run(spark, root))
+    assert None not in runs and runs[0] != runs[1]
+
+
 def test_failed_run_leaves_published_tables(spark, tmp_path):
     folder = os.path.join(data_dir(), "sf0.001")
     root = tempfile.mkdtemp(prefix="paylens-nightly-")

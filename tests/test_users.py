@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from paylens.functions import game_key
 from paylens.operators import users
 from tests.fixtures import updates_df, users_df
 
@@ -67,3 +68,10 @@ def test_clean_is_idempotent(spark):
     assert got["d"] == ("d", "x", None, False, None, False)
     again = users.clean_paid_users(once.drop("age_was_invalid"))
     assert Counter(tuple(r)[:5] for r in again.collect()) == Counter(v[:5] for v in got.values())
+
+
+def test_every_white_space_around_names_is_removed(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    rows = spark.createDataFrame([(f"{c}Sable{c}Frontier{c}{c}",) for c in spaces], "game string")
+    found = [r[0] for r in rows.select(game_key("game")).collect()]
+    assert found == [f"sable{c}frontier" for c in spaces]
