@@ -5,17 +5,19 @@ default in the session's shared folder, and return it read back."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import utc_midnight
-from paylens.operators import factors, feed, ledger, monthly, reports
+from paylens.operators import factors, feed, ledger, month_close, monthly, refund_matches, reports
 from paylens.schemas import PAYMENT_COLUMNS
 from paylens.sources import load_tables
-from paylens.sources.published import replace_csv_tables, replace_table
+from paylens.sources.published import extend_by_months, replace_csv_tables, replace_table
 from paylens.sources.scratch import materialize, scratch_root
+from paylens.sources.tables import PAYMENTS_TABLE, read_payments, table_path
 
 # The user whose ledger ``user_ledger`` shows when no id is given: the reseller
 # account, which holds about a tenth of all payments.
@@ -144,6 +146,33 @@ def dashboard_export(spark: SparkSession, folder: str, root: str | None = None)
     return reports.export_totals(written["revenue_factors"], written["revenue_ledger"])
 
 
+def closed_month_journal(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Post payments and their later changes to the first month still open, in the
+    journal under ``root``, and return the whole journal.
+
+    Months that were closed at an earlier run stay as they were written.  By default
+    each feed, told by its folder and first arrival, has a journal of its own.
+    """
+    payments = read_payments(spark, table_path(folder, PAYMENTS_TABLE))
+    bounds = payments.agg(
+        F.min(F.unix_micros("loaded_at")).alias("first"),
+        month_close.first_open_month(F.max("loaded_at")).alias("open_month"),
+    ).first()
+    feed_key = hashlib.sha256(f"{folder} {bounds.first}".encode()).hexdigest()[:16]
+    root = root or os.path.join(_root(spark, None, "closed_month_journal"), feed_key)
+    return extend_by_months(month_close.month_journal(payments), root, "journal", "booking_month", bounds.open_month)
+
+
+def payer_month_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each payer at every month's close, and what they did next."""
+    return month_close.payer_month_snapshots(load_tables(spark, folder).payments)
+
+
+def refund_purchase_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase that each refund reverses."""
+    return refund_matches.refund_purchase_matches(_current(spark, folder))
+
+
 def user_ledger(spark: SparkSession, folder: str, user_id: str = DEFAULT_LEDGER_USER) -> DataFrame:
     """The revenue ledger of one user."""
     t = load_tables(spark, folder)
