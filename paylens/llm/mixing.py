@@ -170,16 +170,18 @@ def mixed_documents(
     of ``docs``.  A document taken twice comes twice.  Where a source's target
     ends inside a document, the words up to there are kept, joined by spaces."""
     mixture, sizes = mix_sources(docs, id_col, text_col, source_col, **settings)
-    row, slot, end, size = unused_names(docs, "row", "slot", "end", "size")
+    # Two plain columns name a row: a struct read from a table would be cast for the join,
+    # and the texts shuffled once more.
+    a, b, slot, end, size = unused_names(docs, "a", "b", "slot", "end", "size")
     plan = mixture.groupBy("row", "copy", "pass").agg(F.min("slot").alias("slot"), F.max("end_word").alias("end"))
     plan = plan.join(sizes.select("row", "copy", "size"), ["row", "copy"])
-    plan = stored(plan.select("row", "slot", "end", "size"), "mixture").toDF(row, slot, end, size)
+    plan = stored(plan.select("row.a", "row.b", "slot", "end", "size"), "mixture").toDF(a, b, slot, end, size)
     words = F.array_remove(F.split(text_col, WHITE_SPACE), "")
     cut = F.array_join(F.slice(words, 1, F.col(end).cast("int")), " ")
     return (
-        docs.withColumn(row, row_key(docs)).dropDuplicates([row]).join(plan, row)
+        docs.withColumns({a: row_key(docs)["a"], b: row_key(docs)["b"]}).dropDuplicates([a, b]).join(plan, [a, b])
         .withColumn(text_col, F.when(F.col(end) < F.col(size), cut).otherwise(F.col(text_col)))
-        .repartitionByRange(slot, row)
-        .sortWithinPartitions(slot, row)
+        .repartitionByRange(slot, a, b)
+        .sortWithinPartitions(slot, a, b)
         .select(*docs.columns)
     )
