@@ -88,3 +88,11 @@ def test_refunds_take_the_latest_free_purchase(spark, small_dir):
         found = refund_purchase_matches(table).collect()
         assert len(found) == len(expected) and {r.payment_id: r.purchase_id for r in found} == expected
     assert refund_purchase_matches(spark.createDataFrame([], PAYMENTS_SCHEMA)).isEmpty()
+
+
+def test_an_empty_feed_closes_no_month(spark, tmp_path):
+    empty, filled, root = (str(tmp_path / name) for name in ("empty", "filled", "journal"))
+    spark.createDataFrame([], PAYMENTS_SCHEMA).write.parquet(f"{empty}/game_payments.parquet")
+    payments_df(spark, [("a", "g", "2022-01-10", 5)]).write.parquet(f"{filled}/game_payments.parquet")
+    assert [revenue.closed_month_journal(spark, folder, root).count() for folder in (empty, filled, filled)] == [0, 1, 1]
+    assert payer_month_snapshots(spark.createDataFrame([], PAYMENTS_SCHEMA)).isEmpty()
