@@ -13,10 +13,9 @@ rows as needed:
   depend on it.  Users who stopped earlier are unaffected, because their
   padding month and lifetime do not involve the horizon.
 
-Current payments and the stored factors are partitioned by a hash bucket
-of the user, so a slice reads and rewrites only the buckets of affected
-users.  A per-user table of last paid months gives the horizon (its
-maximum) and the users at the horizon without scanning payments.
+The stored factors are partitioned by a hash bucket of the user, so a slice
+reads and rewrites only the buckets of affected users.  A per-user table of
+last paid months gives the earlier horizon (its maximum).
 """
 
 from __future__ import annotations
@@ -29,13 +28,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.operators.factors import FULL_LIFETIME_COLUMNS, factor_monthly_revenue, factor_rows_from_monthly
-from paylens.operators.monthly import with_month
 from paylens.schemas import PAYMENTS_SCHEMA
 from paylens.streaming.feed import bucket_of, version_changes
 from paylens.streaming.partitions import (
     BatchCache,
     distinct_values,
-    freeze,
+    for_each_batch,
     read_live,
     read_partitions,
     replace_partitions,
@@ -53,7 +51,7 @@ REFRESH_COLUMNS = FULL_LIFETIME_COLUMNS
 
 
 def _paths(root: str) -> dict[str, str]:
-    return {k: os.path.join(root, k) for k in ("versions", "current_by_user", "last_paid", "factors")}
+    return {k: os.path.join(root, k) for k in ("versions", "last_paid", "factors")}
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -75,24 +73,17 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
     cache = BatchCache()
     try:
         changes = version_changes(batch, paths["versions"], buckets, cache)
-        removed = _with_bucket(changes.removed, buckets)
-        added = cache.keep(_with_bucket(changes.added, buckets))
-        changed_users = cache.keep(removed.select("user_id", BUCKET).unionByName(added.select("user_id", BUCKET)).distinct())
+        changed_users = cache.keep(_with_bucket(changes.touched(F.col("user_id")), buckets))
         touched = distinct_values(changed_users, BUCKET)
         if not touched:
             changes.commit()
             return
-        copy_schema = T.StructType(list(PAYMENTS_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        existing = read_partitions(spark, paths["current_by_user"], copy_schema, BUCKET, touched)
-        changed_ids = removed.select("payment_id").unionByName(added.select("payment_id"))
-        content = freeze(existing.join(changed_ids, "payment_id", "left_anti").unionByName(added.select(*copy_schema.fieldNames())))
-        replace_partitions(content, paths["current_by_user"], BUCKET, touched)
-
-        old_last = read_live(spark, paths["last_paid"], LAST_SCHEMA, BUCKET)
-        old_horizon = old_last.agg(F.max("last_paid_month")).first()[0]
-        new_last = with_month(content).groupBy("user_id", BUCKET).agg(F.max("payment_month").alias("last_paid_month"))
-        new_last = freeze(new_last.select(*LAST_SCHEMA.fieldNames()))
-        last = old_last.filter(~F.col(BUCKET).isin(touched)).unionByName(new_last)
+        # Far fewer rows than payments, and all that the factors need.
+        monthly = cache.keep(factor_monthly_revenue(changes.current()))
+
+        old_horizon = read_live(spark, paths["last_paid"], LAST_SCHEMA, BUCKET).agg(F.max("last_paid_month")).first()[0]
+        last = monthly.groupBy("user_id").agg(F.max("payment_month").alias("last_paid_month"))
+        last = cache.keep(_with_bucket(last, buckets))
         new_horizon = last.agg(F.max("last_paid_month")).first()[0]
 
         affected = changed_users
@@ -102,18 +93,18 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
             affected = cache.keep(affected.unionByName(at_edge).distinct())
         affected_buckets = distinct_values(affected, BUCKET)
 
-        payments = read_partitions(spark, paths["current_by_user"], copy_schema, BUCKET, affected_buckets)
-        payments = payments.join(affected.select("user_id"), "user_id", "left_semi").drop(BUCKET)
         horizon = F.lit(new_horizon).cast("date")
-        fresh = factor_rows_from_monthly(factor_monthly_revenue(payments), "wrapped", horizon).select(*REFRESH_COLUMNS)
+        changed = monthly.join(affected.select("user_id"), "user_id", "left_semi")
+        fresh = factor_rows_from_monthly(changed, "wrapped", horizon).select(*REFRESH_COLUMNS)
         fresh = _with_bucket(fresh, buckets)
         factor_schema = _factor_schema(spark)
         kept = read_partitions(spark, paths["factors"], factor_schema, BUCKET, affected_buckets).join(
             affected.select("user_id"), "user_id", "left_anti"
         )
-        merged = freeze(kept.unionByName(fresh.select(*factor_schema.fieldNames())))
+        merged = cache.freeze(kept.unionByName(fresh.select(*factor_schema.fieldNames())))
         replace_partitions(merged, paths["factors"], BUCKET, affected_buckets)
         # What the next batch compares with comes last, so that this one can run again.
+        new_last = last.filter(F.col(BUCKET).isin(touched)).select(*LAST_SCHEMA.fieldNames())
         replace_partitions(new_last, paths["last_paid"], BUCKET, touched)
         changes.commit()
     finally:
@@ -124,7 +115,7 @@ def start_factor_refresh(stream: DataFrame, root: str, checkpoint: str, buckets:
     """Start refreshing the factor table under ``root`` from the feed
     stream; each micro-batch is one slice."""
     return (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: refresh_slice(df, root, buckets))
+        for_each_batch(stream, lambda df, _batch_id: refresh_slice(df, root, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from paylens.operators import factors, feed, reports
+from paylens.sources.scratch import scratch_root
 from paylens.streaming import factor_refresh, ingest, maintained
 from paylens.streaming.feed import payment_stream
 from tests.fixtures import payments_df
@@ -122,6 +123,28 @@ def test_late_rows_are_routed_once(spark, workdir):
     assert [(r.payment_id, r.delay_days) for r in got] == [(1, 59)]
 
 
+def stored_payments(spark, root):
+    """Payment rows in all tables under ``root`` but its output."""
+    folders = [os.path.join(root, d) for d in os.listdir(root) if d not in ("output", "factors")]
+    tables = [spark.read.parquet(d) for d in folders]
+    return sum(t.where("payment_id is not null").count() for t in tables if "payment_id" in t.columns)
+
+
+JOBS = {
+    "factor_refresh": lambda batch, root: factor_refresh.refresh_slice(batch, root, 4),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_versions_are_stored_once(spark, workdir, job):
+    root, scratch = os.path.join(workdir, job), scratch_root(spark).removeprefix("file://")
+    before = set(os.listdir(scratch))
+    for part in [*SLICES, SLICES[0]]:
+        JOBS[job](payments_df(spark, part), root)
+    assert stored_payments(spark, root) == len({(r[4], r[5]) for r in all_rows()})
+    assert not [d for d in set(os.listdir(scratch)) - before if d.startswith("micro-batch")]
+
+
 class Stopped(Exception):
     pass
 
