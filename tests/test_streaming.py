@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from paylens.operators import factors, feed, reports
+from paylens.schemas import USERS_SCHEMA
 from paylens.sources.scratch import scratch_root
 from paylens.streaming import factor_refresh, ingest, maintained
 from paylens.streaming.feed import payment_stream
@@ -132,6 +133,9 @@ def stored_payments(spark, root):
 
 JOBS = {
     "factor_refresh": lambda batch, root: factor_refresh.refresh_slice(batch, root, 4),
+    "delta_ledger": lambda batch, root: maintained.process_batch(
+        batch, root, maintained.delta_ledger_table(batch.sparkSession.createDataFrame([], USERS_SCHEMA), 4), 4
+    ),
 }
 
 
