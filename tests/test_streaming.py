@@ -136,6 +136,7 @@ JOBS = {
     "delta_ledger": lambda batch, root: maintained.process_batch(
         batch, root, maintained.delta_ledger_table(batch.sparkSession.createDataFrame([], USERS_SCHEMA), 4), 4
     ),
+    "first_payments": lambda batch, root: maintained.process_batch(batch, root, maintained.first_payments_table(4), 4),
 }
 
 
