@@ -137,6 +137,7 @@ JOBS = {
         batch, root, maintained.delta_ledger_table(batch.sparkSession.createDataFrame([], USERS_SCHEMA), 4), 4
     ),
     "first_payments": lambda batch, root: maintained.process_batch(batch, root, maintained.first_payments_table(4), 4),
+    "game_month_revenue": lambda batch, root: maintained.process_batch(batch, root, maintained.game_month_revenue_table(), 4),
 }
 
 
