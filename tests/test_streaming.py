@@ -139,6 +139,7 @@ JOBS = {
     "first_payments": lambda batch, root: maintained.process_batch(batch, root, maintained.first_payments_table(4), 4),
     "game_month_revenue": lambda batch, root: maintained.process_batch(batch, root, maintained.game_month_revenue_table(), 4),
     "payment_sessions": lambda batch, root: maintained.process_batch(batch, root, maintained.payment_sessions_table(4), 4),
+    "user_totals": lambda batch, root: maintained.process_batch(batch, root, maintained.user_totals_table(4), 4),
 }
 
 
