@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.streaming.feed import version_changes, read_current_payments, read_quarantine
+from paylens.streaming.partitions import BatchCache, for_each_batch
 
 
 def start_payment_ingest(
@@ -18,12 +19,19 @@ def start_payment_ingest(
 
     Each micro-batch upserts its newest versions by ``payment_id``; a later
     correction replaces an earlier version even across batches, and a copy
-    changes nothing.  Progress is kept in ``checkpoint``.
+    changes nothing.  A micro-batch writes at most ``buckets`` files.  Progress
+    is kept in ``checkpoint``.
     """
     versions = os.path.join(root, "versions")
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _batch_id: version_changes(df, versions, buckets).commit()
-    ).option("checkpointLocation", checkpoint)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        cache = BatchCache()
+        try:
+            version_changes(batch, versions, buckets, cache).commit()
+        finally:
+            cache.release()
+
+    writer = for_each_batch(stream, merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
