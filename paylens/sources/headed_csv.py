@@ -2,7 +2,7 @@
 
 Spark's own CSV writer rejects repeated column names, which extracts for
 notebooks do have.  Here rows are rendered by ``to_csv`` and the first row of
-each partition brings the header along, so that writing stays inside the JVM.
+each file brings the header along, so that writing stays inside the JVM.
 
 Text is written exactly: surrounding spaces are kept, NULL is an empty field and
 an empty string is ``""``; timestamps keep microseconds and their UTC offset,
@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
+#: Rows of one file.  A file whose text may hold line breaks is read by one task.
+ROWS_PER_FILE = 500_000
+
 # Spark's reader turns a quoted empty field into the NULL token when the
 # two coincide; quoted empty fields are read as this mark (a NUL character,
 # which does not occur in the text) and turned back into "".
@@ -47,14 +50,14 @@ def write_headed_csv(df: DataFrame, path: str, names: list[str] | None = None) -
     Fails if ``path`` exists, so an earlier export is never overwritten.  An
     empty table gives files without a header.
     """
-    # The low 33 bits of this id number the rows of a partition, each of which
-    # becomes one file.
-    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    # The low 33 bits of this id number the rows of a partition, which is cut into
+    # files of as many rows, each with one more record for its header.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) % ROWS_PER_FILE == 0
     line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), CSV_OPTIONS)
     rendered = df.select(first.alias("first"), line.alias("line"))
     header = F.lit(_header_line(names or df.columns))
     lines = F.when(F.col("first"), F.array(header, "line")).otherwise(F.array("line"))
-    rendered.select(F.explode(lines).alias("value")).write.option("maxRecordsPerFile", 0).text(path)
+    rendered.select(F.explode(lines).alias("value")).write.option("maxRecordsPerFile", ROWS_PER_FILE + 1).text(path)
 
 
 def resolve_header(names: list[str]) -> list[str]:
