@@ -73,3 +73,12 @@ def test_exported_totals_follow_monthly_revenue(spark, small_dir, tmp_path):
     for table in ("revenue_factors", "revenue_ledger"):
         of = {r.payment_month: r.revenue for r in totals if r.table_name == table}
         assert monthly.items() <= of.items() and not any(v for month, v in of.items() if month not in monthly)
+
+
+def test_large_partitions_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("paylens.sources.headed_csv.ROWS_PER_FILE", 2)
+    path = tmp_path / "cut"
+    write_headed_csv(spark.range(5, numPartitions=1), str(path))
+    files = [p.read_text() for p in path.iterdir() if p.name.startswith("part-")]
+    assert sorted(files) == ["id\n0\n1\n", "id\n2\n3\n", "id\n4\n"]
+    assert sorted(r["id"] for r in read_headed_csv(spark, str(path)).collect()) == list("01234")
