@@ -98,7 +98,7 @@ def refresh_revenue_tables(spark: SparkSession, folder: str, root: str, run_id:
         return spark.read.parquet(path)
 
     current = write("ingest_payments", feed.current_payments(t.payments))
-    write("payment_quarantine", feed.payment_quarantine(t.payments))
+    write("payment_quarantine", feed.quarantine_beside(t.payments, current))
     write("upsert_paid_users", users.upsert_paid_users(t.users, t.user_updates))
     write("revenue_factors", factors.build_factors(current, t.users, "wrapped"))
     write("revenue_ledger", ledger.build_ledger(current, t.users, "whole"))
