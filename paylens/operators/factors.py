@@ -225,8 +225,13 @@ def build_factors(current: DataFrame, users: DataFrame, lifetime: str = "wrapped
     the join runs last so that attributes never multiply rows before the
     windows.
     """
+    return attach_attributes(factor_rows(current, lifetime), users)
+
+
+def attach_attributes(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The columns of the factor table, for factor rows without user attributes."""
     attrs = users.select("user_id", "game_name", "language", "has_older_device_model", "age")
-    return factor_rows(current, lifetime).join(attrs, "user_id", "left").select(*FACTOR_COLUMNS)
+    return rows.join(attrs, "user_id", "left").select(*FACTOR_COLUMNS)
 
 
 def revenue_factors(payments: DataFrame, users: DataFrame) -> DataFrame:

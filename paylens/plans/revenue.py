@@ -16,7 +16,7 @@ from paylens.operators import factors, feed, ledger, month_close, monthly, refun
 from paylens.schemas import PAYMENT_COLUMNS
 from paylens.sources import load_tables
 from paylens.sources.published import extend_by_months, replace_csv_tables, replace_table
-from paylens.sources.scratch import materialize, scratch_root
+from paylens.sources.scratch import materialize, scratch_root, stored
 from paylens.sources.tables import PAYMENTS_TABLE, read_payments, table_path
 
 # The user whose ledger ``user_ledger`` shows when no id is given: the reseller
@@ -136,11 +136,17 @@ def factor_change_feed(spark: SparkSession, folder: str, since: str | None = Non
 
 def dashboard_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export the factor table and the ledger as CSV under ``root``, in place of the
-    last export, and return monthly totals of what the files hold."""
+    last export, and return monthly totals of what the files hold.
+
+    Both tables come from one table of monthly revenue, so that the feed is
+    deduplicated once.
+    """
     t = load_tables(spark, folder)
+    games = stored(monthly.monthly_user_game_revenue(feed.current_payments(t.payments)), "monthly-revenue")
+    factor_rows = factors.factor_rows_from_monthly(factors.factor_monthly_from_games(games))
     tables = {
-        "revenue_factors": factors.revenue_factors(t.payments, t.users),
-        "revenue_ledger": ledger.revenue_ledger(t.payments, t.users),
+        "revenue_factors": factors.attach_attributes(factor_rows, t.users),
+        "revenue_ledger": ledger.ledger_from_monthly(games, t.users),
     }
     written = replace_csv_tables(spark, _root(spark, root, "dashboard_export"), tables)
     return reports.export_totals(written["revenue_factors"], written["revenue_ledger"])
