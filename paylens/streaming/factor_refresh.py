@@ -79,7 +79,7 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
             changes.commit()
             return
         # Far fewer rows than payments, and all that the factors need.
-        monthly = cache.keep(factor_monthly_revenue(changes.current()))
+        monthly = cache.keep(factor_monthly_revenue(changes.current(cache)))
 
         old_horizon = read_live(spark, paths["last_paid"], LAST_SCHEMA, BUCKET).agg(F.max("last_paid_month")).first()[0]
         last = monthly.groupBy("user_id").agg(F.max("payment_month").alias("last_paid_month"))

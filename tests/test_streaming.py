@@ -11,7 +11,8 @@ from paylens.operators import factors, feed, reports
 from paylens.schemas import USERS_SCHEMA
 from paylens.sources.scratch import scratch_root
 from paylens.streaming import factor_refresh, ingest, maintained
-from paylens.streaming.feed import payment_stream
+from paylens.streaming.feed import payment_stream, version_changes
+from paylens.streaming.partitions import BatchCache
 from tests.fixtures import payments_df
 
 # Made-up feed: a correction in a later slice, a copy, an invalid row, a
@@ -153,6 +154,22 @@ def test_versions_are_stored_once(spark, workdir, job):
     assert not [d for d in set(os.listdir(scratch)) - before if d.startswith("micro-batch")]
 
 
+def test_outdated_versions_are_found_by_corrections(spark, workdir):
+    versions = os.path.join(workdir, "versions")
+    for i, part in enumerate(SLICES):
+        cache = BatchCache()
+        changes = version_changes(payments_df(spark, part), versions, 4, cache)
+        current = changes.current(cache)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "hashpartitioning" not in plan
+        seen = payments_df(spark, [r for s in SLICES[: i + 1] for r in s])
+        assert rows(current) == rows(feed.current_payments(seen))
+        changes.commit()
+        cache.release()
+    marked = spark.read.parquet(versions).where("is_correction")
+    assert sorted(r.payment_id for r in marked.collect()) == [2, 5]
+
+
 class Stopped(Exception):
     pass
 
