@@ -214,3 +214,8 @@ def test_batches_run_again_after_a_stop(spark, workdir, monkeypatch, writes):
     assert rows(days) == rows(reports.daily_revenue(current))
     found = factor_refresh.read_factors(spark, os.path.join(workdir, factor_refresh.__name__))
     assert rows(found) == rows(factors.factor_rows(current).select(*factor_refresh.REFRESH_COLUMNS))
+
+
+def test_user_totals_take_one_pass(spark):
+    totals = maintained.user_totals_table(4).compute(payments_df(spark, all_rows()))
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
