@@ -1,10 +1,14 @@
 """Streaming jobs over small made-up feeds: the maintained tables equal the
 batch tables for any batch split and across restarts."""
 
+import base64
+import glob
+import hashlib
 import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from paylens.operators import factors, feed, reports
@@ -154,6 +158,21 @@ def test_versions_are_stored_once(spark, workdir, job):
     assert not [d for d in set(os.listdir(scratch)) - before if d.startswith("micro-batch")]
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_stored_user_ids_take_less_room_than_their_text(spark, workdir, job):
+    # Made-up users with random ids, one payment each.
+    users = [base64.b64encode(hashlib.md5(str(i).encode()).digest()).decode() for i in range(4000)]
+    batch = [(u, "g", "2022-01-01", 1, i, "2022-01-02 00:00:00") for i, u in enumerate(users)]
+    JOBS[job](payments_df(spark, batch), workdir)
+    stored = text = 0
+    for path in glob.glob(os.path.join(workdir, "versions", "*", "*.parquet")):
+        group = pq.ParquetFile(path).metadata.row_group(0)
+        columns = [group.column(i) for i in range(group.num_columns)]
+        stored += sum(c.total_compressed_size for c in columns if c.path_in_schema == "user_id")
+        text += sum(len(users[0]) * c.num_values for c in columns if c.path_in_schema == "user_id")
+    assert text == len(users) * len(users[0]) and stored < 0.9 * text
+
+
 def test_outdated_versions_are_found_by_corrections(spark, workdir):
     versions = os.path.join(workdir, "versions")
     for i, part in enumerate(SLICES):
