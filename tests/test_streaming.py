@@ -7,6 +7,7 @@ import hashlib
 import os
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -238,3 +239,18 @@ def test_batches_run_again_after_a_stop(spark, workdir, monkeypatch, writes):
 def test_user_totals_take_one_pass(spark):
     totals = maintained.user_totals_table(4).compute(payments_df(spark, all_rows()))
     assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_scopes_are_recomputed_at_once(spark, workdir):
+    # Made-up users, enough to fill most of the 64 buckets.
+    feed_rows = [(f"u{i}", "g", "2022-01-01", 1, i, "2022-01-02 00:00:00") for i in range(200)]
+    table, seen = maintained.user_totals_table(), []
+
+    def compute(current):
+        seen.append({r[0] for r in current.select(table.payment_scope(current)).distinct().collect()})
+        return table.compute(current)
+
+    maintained.process_batch(payments_df(spark, feed_rows), workdir, replace(table, compute=compute), 4)
+    assert len(set().union(*seen)) == sum(map(len, seen)) > 16
+    assert max(map(len, seen)) <= 16
+    assert maintained.read_output(spark, workdir, table).count() == len(feed_rows)
