@@ -101,7 +101,7 @@ def refresh_slice(batch: DataFrame, root: str, buckets: int) -> None:
         kept = read_partitions(spark, paths["factors"], factor_schema, BUCKET, affected_buckets).join(
             affected.select("user_id"), "user_id", "left_anti"
         )
-        merged = cache.freeze(kept.unionByName(fresh.select(*factor_schema.fieldNames())))
+        merged = kept.unionByName(fresh.select(*factor_schema.fieldNames()))
         replace_partitions(merged, paths["factors"], BUCKET, affected_buckets)
         # What the next batch compares with comes last, so that this one can run again.
         new_last = last.filter(F.col(BUCKET).isin(touched)).select(*LAST_SCHEMA.fieldNames())

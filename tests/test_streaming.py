@@ -17,7 +17,7 @@ from paylens.schemas import USERS_SCHEMA
 from paylens.sources.scratch import scratch_root
 from paylens.streaming import factor_refresh, ingest, maintained
 from paylens.streaming.feed import payment_stream, version_changes
-from paylens.streaming.partitions import BatchCache
+from paylens.streaming.partitions import BatchCache, read_live, read_partitions, replace_partitions
 from tests.fixtures import payments_df
 
 # Made-up feed: a correction in a later slice, a copy, an invalid row, a
@@ -190,6 +190,46 @@ def test_outdated_versions_are_found_by_corrections(spark, workdir):
     assert sorted(r.payment_id for r in marked.collect()) == [2, 5]
 
 
+def test_replaced_partitions_are_computed_once(spark, workdir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    path, first = os.path.join(workdir, "table"), spark.range(9).selectExpr("id", "int(id % 3) part")
+    replace_partitions(first.mapInArrow(count, first.schema), path, "part", [0, 1, 2])
+    assert computed.value == 9
+    # The new rows may come from the table itself; a partition that they leave is emptied.
+    stored = read_partitions(spark, path, first.schema, "part", [0, 1])
+    replace_partitions(stored.selectExpr("id + 100 id", "0 part"), path, "part", [0, 1])
+    want = {(i + 100, 0): 1 for i in range(9) if i % 3 < 2} | {(i, 2): 1 for i in (2, 5, 8)}
+    assert rows(read_live(spark, path, first.schema, "part")) == want
+
+
+def test_versions_without_a_mark_count_as_corrections(spark, workdir):
+    versions = os.path.join(workdir, "versions")
+    for i, part in enumerate([SLICES[0], SLICES[1][:1] + SLICES[1][2:]]):
+        old = payments_df(spark, part).selectExpr(
+            "*", "if(user_id is null, 'null_user_id', null) reason", "cast(null as boolean) is_correction", f"{i} arrival"
+        )
+        replace_partitions(old, versions, "arrival", [i])
+    cache = BatchCache()
+    changes = version_changes(payments_df(spark, SLICES[2]), versions, 4, cache)
+    assert rows(changes.current(cache)) == rows(feed.current_payments(payments_df(spark, all_rows())))
+    cache.release()
+
+
+def test_empty_batches_leave_the_tables_as_they_are(spark, workdir):
+    batches = [[], SLICES[0], [], SLICES[0]]
+    for part in batches:
+        factor_refresh.refresh_slice(payments_df(spark, part), workdir, 4)
+    want = factors.factor_rows(feed.current_payments(payments_df(spark, SLICES[0])))
+    assert rows(factor_refresh.read_factors(spark, workdir)) == rows(want.select(*factor_refresh.REFRESH_COLUMNS))
+    assert len([d for d in os.listdir(os.path.join(workdir, "versions")) if d.startswith("arrival=")]) == 1
+
+
 class Stopped(Exception):
     pass
 
@@ -197,7 +237,6 @@ class Stopped(Exception):
 def stop_after(monkeypatch, module, writes):
     """Let a streaming module's table writes fail after the first ``writes``."""
     from paylens.streaming import feed as stream_feed
-    from paylens.streaming.partitions import replace_partitions
 
     left = [writes]
 
