@@ -275,6 +275,13 @@ def test_batches_run_again_after_a_stop(spark, workdir, monkeypatch, writes):
     assert rows(found) == rows(factors.factor_rows(current).select(*factor_refresh.REFRESH_COLUMNS))
 
 
+def test_recomputed_sessions_are_written_once(spark, workdir, monkeypatch):
+    frozen, freeze = [], BatchCache.freeze
+    monkeypatch.setattr(BatchCache, "freeze", lambda cache, df: frozen.extend(df.columns) or freeze(cache, df))
+    maintained.process_batch(payments_df(spark, SLICES[0]), workdir, maintained.payment_sessions_table(4), 4)
+    assert "payment_id" in frozen and "session_start" not in frozen
+
+
 def test_user_totals_take_one_pass(spark):
     totals = maintained.user_totals_table(4).compute(payments_df(spark, all_rows()))
     assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
