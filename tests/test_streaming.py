@@ -275,6 +275,51 @@ def test_batches_run_again_after_a_stop(spark, workdir, monkeypatch, writes):
     assert rows(found) == rows(factors.factor_rows(current).select(*factor_refresh.REFRESH_COLUMNS))
 
 
+# Made-up feed in which first payments are corrected: to a later date, to another user, to an
+# invalid version and back, with copies and a tie.
+FIRST_PAYMENTS = [
+    [
+        ("a", "g1", "2022-01-05", 10, 1, "2022-02-01 00:00:00"),
+        ("a", "g2", "2022-01-09", 11, 2, "2022-02-01 00:00:00"),
+        ("b", "g1", "2022-01-03", 12, 3, "2022-02-01 00:00:00"),
+        ("b", "g1", "2022-01-08", None, 4, "2022-02-01 00:00:00"),
+        ("c", None, "2022-01-04", 13, 5, "2022-02-01 00:00:00"),
+    ],
+    [
+        ("a", "g1", "2022-01-20", 10, 1, "2022-03-01 00:00:00"),
+        ("d", "g1", "2022-01-03", 12, 3, "2022-03-01 00:00:00"),
+        (None, "g1", "2022-01-04", 13, 5, "2022-03-01 00:00:00"),
+        ("a", "g2", "2022-01-09", 11, 2, "2022-02-01 00:00:00"),
+        ("d", "g3", "2022-01-03", 14, 0, "2022-03-01 00:00:00"),
+    ],
+    [
+        ("c", "g1", "2022-01-06", 13, 5, "2022-04-01 00:00:00"),
+        ("b", "g1", "2022-01-01", 15, 6, "2022-04-01 00:00:00"),
+        ("d", "g3", "2022-03-03", 14, 0, "2022-04-01 00:00:00"),
+    ],
+]
+
+
+def test_first_payments_need_the_history_of_corrected_ones_only(spark, workdir, monkeypatch):
+    table, chosen_from, seen = maintained.first_payments_table(4), [], []
+
+    def compute(payments):
+        chosen_from.append(payments.select("payment_id").distinct().count())
+        return table.compute(payments)
+
+    for part in [*FIRST_PAYMENTS, [("e", "g1", "2022-04-01", 1, 7, "2022-04-02 00:00:00")]]:
+        seen.extend(part)
+        with monkeypatch.context() as patch:
+            stop_after(patch, maintained, 1)
+            with pytest.raises(Stopped):
+                maintained.process_batch(payments_df(spark, part), workdir, table, 4)
+        maintained.process_batch(payments_df(spark, part), workdir, replace(table, compute=compute), 4)
+        want = table.compute(feed.current_payments(payments_df(spark, seen)))
+        assert rows(maintained.read_output(spark, workdir, table)) == rows(want)
+    # Of the last user's bucket, only the chosen payments are read again.
+    assert chosen_from[-1] < len({r[4] for r in seen})
+
+
 def test_recomputed_sessions_are_written_once(spark, workdir, monkeypatch):
     frozen, freeze = [], BatchCache.freeze
     monkeypatch.setattr(BatchCache, "freeze", lambda cache, df: frozen.extend(df.columns) or freeze(cache, df))
